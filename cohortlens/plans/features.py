@@ -74,4 +74,38 @@ def sample_n(spark: SparkSession, data_dir: str, n: int = 600, seed: int = 42) -
     return sampling.sample_n(scorable_features(spark, data_dir).select(RECORD_KEY), RECORD_KEY, n, seed)
 
 
-__all__ = ["FEATURES"]
+
+
+def fill_defaults(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
+    """Complete partial what-if requests with the model's typical defaults.
+
+    A missing (NULL or NaN) feature takes its default in the column's type.
+    A request giving a categorical code outside that feature's options is
+    rejected and written aside. The feature table is the model's, at most
+    one row per feature, so it travels as literals.
+    """
+    rejected_dir = rejected_dir or stable_output_dir(spark, "fill_defaults_rejected", data_dir)
+    meta = (read_table(spark, data_dir, "model_features")
+            .select("position", "feature", "is_categorical", "options", "default_value").orderBy("position").collect())
+    req = read_table(spark, data_dir, "what_if_requests")
+    dtypes = dict(req.dtypes)
+    filled, bad = [], []
+    for r in meta:
+        name = stored_name(r["feature"])
+        if name not in dtypes:
+            raise ValueError(f"what-if requests lack the model feature {name}")
+        typ = dtypes[name]
+        x = F.col(name)
+        given = nan_to_null(x) if typ in ("double", "float") else x
+        default = r["default_value"]
+        opts = list(r["options"] or [])
+        if r["is_categorical"] and opts and (default is None or int(default) not in opts):
+            default = min(opts)
+        filled.append(F.coalesce(given, F.lit(default).cast(typ)).alias(name))
+        if r["is_categorical"] and opts:
+            bad.append(F.when(given.isNotNull() & ~given.isin(*opts), F.lit(name)))
+    reason = F.coalesce(*bad) if bad else F.lit(None).cast("string")
+    tagged = req.select("request_id", reason.alias("_bad"), *filled)
+    tagged.where(F.col("_bad").isNotNull()).select("request_id", F.col("_bad").alias("unknown_code_in")) \
+        .write.mode("overwrite").parquet(rejected_dir)
+    return tagged.where(F.col("_bad").isNull()).drop("_bad")
