@@ -104,6 +104,16 @@ def log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.log_loss(predict_proba(df, model, "_probs"), "label", "_probs")
 
 
+# DuckDB text of the mean split gain ranking over the node table view.
+GAIN_IMPORTANCE_SQL = """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY importance DESC, feature COLLATE "C")::BIGINT AS rank, feature, importance
+  FROM (SELECT feature, avg(gain) AS importance FROM (SELECT DISTINCT * FROM model_trees)
+        WHERE feature IS NOT NULL AND leaf IS NULL GROUP BY feature))
+WHERE rank <= 15
+"""
+
+
 def gain_importance(spark: SparkSession, data_dir: str, top: int = 15) -> DataFrame:
     """Features by mean split gain over all trees, unnormalized, top ``top``."""
     trees = read_table(spark, data_dir, "model_trees").dropDuplicates(["tree", "node"])

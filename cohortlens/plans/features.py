@@ -15,6 +15,43 @@ from cohortlens.session import stable_output_dir
 from cohortlens.sources.tables import read_table
 
 
+# DuckDB text of the approval comparison, over the delivered records view.
+APPROVAL_BY_OUTCOME_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS rn
+                 FROM student_records) WHERE rn = 1
+), lab AS (
+  SELECT * FROM cur
+  WHERE debtor IS NOT NULL AND tuition_fees_up_to_date IS NOT NULL AND scholarship_holder IS NOT NULL
+    AND target IN ('Dropout', 'Enrolled', 'Graduate')
+), eng AS (
+  SELECT target,
+    CASE WHEN r1 < 0 THEN 0 WHEN r1 > 1 THEN 1 ELSE r1 END AS a1,
+    CASE WHEN r2 < 0 THEN 0 WHEN r2 > 1 THEN 1 ELSE r2 END AS a2,
+    curricular_units_2nd_sem_approved - curricular_units_1st_sem_approved AS trend
+  FROM (SELECT *,
+      curricular_units_1st_sem_approved::DOUBLE / CASE WHEN curricular_units_1st_sem_enrolled = 0 THEN 1
+                                                       ELSE curricular_units_1st_sem_enrolled END AS r1,
+      curricular_units_2nd_sem_approved::DOUBLE / CASE WHEN curricular_units_2nd_sem_enrolled = 0 THEN 1
+                                                       ELSE curricular_units_2nd_sem_enrolled END AS r2
+    FROM lab)
+)
+SELECT target, count(*)::BIGINT AS rows, avg(a1) AS mean_approval_ratio_1st, avg(a2) AS mean_approval_ratio_2nd,
+       avg(trend) AS mean_approval_trend
+FROM eng GROUP BY target
+"""
+
+# DuckDB text of the label codes: sorted distinct stored labels of current records.
+LABEL_INDEX_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS rn
+                 FROM student_records) WHERE rn = 1
+)
+SELECT target, (row_number() OVER (ORDER BY target COLLATE "C") - 1)::BIGINT AS code, rows
+FROM (SELECT target, count(*)::BIGINT AS rows FROM cur WHERE target IS NOT NULL GROUP BY target)
+"""
+
+
 def engineer_features(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
     """The engineered table of scorable records: record_id, 30 kept raw
     columns, six derived features, target. Current records with a missing

@@ -11,6 +11,13 @@ from cohortlens.plans.common import FEATURES, delivered, labelled_features, scor
 from cohortlens.schema import TARGET
 
 
+# DuckDB text of the delivered-row counts per stored target value.
+VALUE_COUNTS_SQL = """
+SELECT target, rows, row_number() OVER (ORDER BY rows DESC, target COLLATE "C")::BIGINT AS rank
+FROM (SELECT target, count(*)::BIGINT AS rows FROM student_records WHERE target IS NOT NULL GROUP BY target)
+"""
+
+
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered rows per stored target value, largest first."""
     return prof.value_counts(delivered(spark, data_dir), TARGET).select(TARGET, "rows", "rank")

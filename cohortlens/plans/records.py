@@ -9,6 +9,21 @@ from cohortlens.plans.common import current, delivered
 from cohortlens.session import stable_output_dir
 
 
+# DuckDB text of the quarantine list over the delivered records view.
+QUARANTINE_SQL = """
+WITH cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC) AS rn
+                 FROM student_records) WHERE rn = 1
+)
+SELECT record_id, loaded_at, target, reason FROM (
+  SELECT *, CASE
+      WHEN debtor IS NULL OR tuition_fees_up_to_date IS NULL OR scholarship_holder IS NULL THEN 'missing_flag'
+      WHEN target IS NULL THEN 'unlabelled'
+      WHEN target NOT IN ('Dropout', 'Enrolled', 'Graduate') THEN 'bad_label' END AS reason
+  FROM cur) WHERE reason IS NOT NULL
+"""
+
+
 def ingest_student_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load delivered versions into the current-records table.
 
