@@ -120,7 +120,10 @@ def ensemble_from_rows(rows: list, features: list[str], class_names: list[str],
             raise ValueError(f"tree {t}: node ids must be 0..{len(local) - 1}")
         for i in local:
             r = nodes[i]
-            if r["leaf"] is None or (r["feature"] is not None and r["left"] is not None):
+            thr_ok = r["threshold"] is not None and r["threshold"] == r["threshold"]
+            is_split = (r["feature"] is not None and thr_ok and r["left"] is not None and r["right"] is not None
+                        and 0 <= int(r["left"]) < len(local) and 0 <= int(r["right"]) < len(local))
+            if is_split:
                 name = clean_name(r["feature"])
                 if name not in by_clean:
                     raise ValueError(f"tree {t} splits on unknown feature {r['feature']!r}")
@@ -128,7 +131,9 @@ def ensemble_from_rows(rows: list, features: list[str], class_names: list[str],
                 thr.append(float(r["threshold"]))
                 left.append(base + int(r["left"]))
                 right.append(base + int(r["right"]))
-                miss.append(base + int(r["missing"] if r["missing"] is not None else r["left"]))
+                m = r["missing"]
+                miss.append(base + int(m if m is not None and int(m) in (int(r["left"]), int(r["right"]))
+                                       else r["left"]))
                 value.append(0.0)
                 gain.append(float(r["gain"]) if r["gain"] is not None else 0.0)
             else:
@@ -137,7 +142,9 @@ def ensemble_from_rows(rows: list, features: list[str], class_names: list[str],
                 left.append(base + i)
                 right.append(base + i)
                 miss.append(base + i)
-                value.append(float(r["leaf"]))
+                # An incomplete split or a leaf without a value counts as a leaf of value 0.
+                leaf = r["leaf"]
+                value.append(float(leaf) if leaf is not None and leaf == leaf else 0.0)
                 gain.append(0.0)
             cover.append(float(r["cover"]) if r["cover"] is not None else 0.0)
         depth, stack = 0, [(0, 0)]
