@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import language, line_chunks, mixing, packing, simhash
+from cohortlens.llm import language, line_chunks, mixing, packing, personal_data, pivot_index, simhash, sketches, substrings, toxicity
 from cohortlens.sources.tables import read_table
 
 
@@ -37,3 +37,30 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near-duplicates it belongs to."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"))
     return found.withColumn("fingerprint", _unsigned_hex("fingerprint"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model trained on four fifths of the labels."""
+    return toxicity.score_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return pivot_index.search(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fingerprint of every document and how it holds up against an edit."""
+    return sketches.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def remove_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the sequences of 13 words that an earlier one holds."""
+    kept = substrings.remove_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document."""
+    return personal_data.report_personal_data(read_table(spark, data_dir, "documents"))
