@@ -7,16 +7,19 @@ the hits, matches are extended to full length: only there are windows of 13
 words compared between documents, and overlapping ones join to maximal repeats.
 
 Hashes travel between tasks in arrays, one for each range of hash values, so
-memory per task is bounded and a shuffled window costs a few bytes. A passage
+memory per task is bounded and a shuffled window costs a few bytes. Answers
+return in one row for each batch of texts that asked. A passage
 in very many documents is sent once for each batch of texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ BYTES_PER_RANGE = 12_000_000
 #: Documents without an id count as later than all others.
 LAST = 2**63 - 1
 
-ENTRIES = "place int, docs array<long>, counts array<int>, hashes binary"
+ENTRIES = "place int, batch long, docs array<long>, counts array<int>, hashes binary"
 
 
 def _runs(docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -37,12 +40,12 @@ def _runs(docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return docs[begin], np.diff(np.append(begin, len(docs)))
 
 
-def deal(docs: np.ndarray, hashes: np.ndarray, ranges: int, salt: int, all_sure: bool) -> Iterator[tuple]:
+def deal(docs: np.ndarray, hashes: np.ndarray, ranges: int, batch: int, all_sure: bool) -> Iterator[tuple]:
     """Rows of ENTRIES for distinct pairs of document and hash from one batch.
 
     Of each hash only the pair with the smallest document goes to the task for
     its range. The others are repeats for certain; with all_sure the smallest
-    is then one too. They get a negative place, salted to spread them.
+    is then one too. They get a negative place, one of many that batches are spread over.
     """
     order = np.lexsort((docs, hashes))
     docs, hashes = docs[order], hashes[order]
@@ -53,28 +56,52 @@ def deal(docs: np.ndarray, hashes: np.ndarray, ranges: int, salt: int, all_sure:
     if all_sure:
         sure[:-1] |= ~new[1:]
     place = (hashes.astype(np.float64) / 2.0**(8 * hashes.itemsize) * ranges).astype(np.int64)
-    for chosen, at in ((new, np.minimum(place, ranges - 1)), (sure, np.full(len(place), -1 - salt % ranges))):
+    for chosen, at in ((new, np.minimum(place, ranges - 1)), (sure, np.full(len(place), -1 - batch % ranges))):
         own = np.flatnonzero(chosen)
         own = own[np.lexsort((hashes[own], docs[own], at[own]))]
         for part in np.split(own, np.flatnonzero(np.diff(at[own])) + 1):
             if len(part):
-                yield int(at[part[0]]), *_runs(docs[part]), hashes[part].tobytes()
+                yield int(at[part[0]]), batch, *_runs(docs[part]), hashes[part].tobytes()
+
+
+def _entries(rows: Iterator[tuple]) -> pa.Table:
+    columns = list(zip(*rows, strict=True)) or [[]] * 5
+    kinds = {"place": pa.int32(), "batch": pa.int64(), "docs": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "hashes": pa.binary()}
+    return pa.table([pa.array(column, kind) for column, kind in zip(columns, kinds.values(), strict=True)], list(kinds))
+
+
+def _unpack(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Batch, document and hash of every entry."""
+    hashes = [np.frombuffer(row.as_buffer(), kind) for row in table["hashes"]]
+    docs = np.repeat(table["docs"].combine_chunks().flatten().to_numpy(), table["counts"].combine_chunks().flatten().to_numpy())
+    return np.repeat(table["batch"].to_numpy(), [len(part) for part in hashes]), docs, np.concatenate(hashes)
 
 
 def _meet(kind: type, later: Callable) -> Callable[[pa.Table], pa.Table]:
-    """For one range, the hashes that later picks, by document."""
+    """For one range, the entries that later picks, in one row for each batch they came from."""
 
     def each(table: pa.Table) -> pa.Table:
-        hashes = np.concatenate([np.frombuffer(row.as_buffer(), kind) for row in table["hashes"]])
-        docs = np.repeat(table["docs"].combine_chunks().flatten().to_numpy(), table["counts"].combine_chunks().flatten().to_numpy())
+        batch, docs, hashes = _unpack(table, kind)
         if table["place"][0].as_py() >= 0:
             order = np.lexsort((docs, hashes))
-            docs, hashes = docs[order], hashes[order]
-            found = later(docs, hashes)
-            docs, hashes = docs[found], hashes[found]
+            order = order[later(docs[order], hashes[order])]
+            batch, docs, hashes = batch[order], docs[order], hashes[order]
+        order = np.lexsort((docs, batch))
+        begin = np.append(0, np.cumsum(_runs(batch[order])[1]))
+        return _entries((0, int(batch[part[0]]), *_runs(docs[part]), hashes[part].tobytes()) for part in (
+            order[a:b] for a, b in zip(begin, begin[1:], strict=False)))
+
+    return each
+
+
+def _by_document(kind: type) -> Callable[[pa.Table], pa.Table]:
+    """All hashes found for each document of a batch."""
+
+    def each(table: pa.Table) -> pa.Table:
+        _, docs, hashes = _unpack(table, kind)
         order = np.argsort(docs, kind="stable")
         docs, counts = _runs(docs[order])
-        parts = np.split(hashes[order], np.cumsum(counts)[:-1]) if len(docs) else []
+        parts = np.split(hashes[order], np.cumsum(counts)[:-1])
         return pa.table({"doc": docs, "found": pa.array([part.tobytes() for part in parts], pa.binary())})
 
     return each
@@ -131,12 +158,6 @@ def _cover(start: np.ndarray, width: int, words: int) -> np.ndarray:
     return np.cumsum(edge)[:words] > 0
 
 
-def _entries(rows: Iterator[tuple]) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-    kinds = pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary()
-    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["place", "docs", "counts", "hashes"])
-
-
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, text, n_words, n_removed): texts without the words of repeated windows.
 
@@ -150,15 +171,17 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ranges = 1 + size // BYTES_PER_RANGE
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 words = find_words(block["text"])
                 start, hashes, text = _anchor_hashes(words)
                 ids = block["doc"].to_numpy()
                 blocks = ((start - words.first[text]) % ANCHOR == 0).astype(np.uint32)
-                yield _entries(deal(ids[text], hashes | blocks, ranges, int(ids[0]), all_sure=True))
+                yield from _entries(deal(ids[text], hashes | blocks, ranges, next(numbers), all_sure=True)).to_batches()
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
             for block in text_blocks(batch, "text"):
                 words = find_words(block["text"])
@@ -168,7 +191,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 near[:len(words.start)] = _cover(np.maximum(start[hit] - (WINDOW - ANCHOR), 0), WINDOW - ANCHOR + 1, len(words.start))
                 start, hashes, text = _hashes(words, WINDOW)
                 ids = block["doc"].to_numpy()
-                yield _entries(deal(ids[text[near[start]]], hashes[near[start]], ranges, int(ids[0]), all_sure=False))
+                yield from _entries(deal(ids[text[near[start]]], hashes[near[start]], ranges, next(numbers), all_sure=False)).to_batches()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,7 +211,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def told(entries: DataFrame, kind: type, later: Callable) -> DataFrame:
         """texts with the hashes found for each document."""
-        met = entries.groupBy("place").applyInArrow(_meet(kind, later), "doc long, found binary")
+        met = entries.groupBy("place").applyInArrow(_meet(kind, later), ENTRIES).groupBy("batch").applyInArrow(
+            _by_document(kind), "doc long, found binary")
         return texts.join(met.groupBy("doc").agg(F.collect_list("found").alias("found")), "doc", "left").select("doc", "text", "found")
 
     hits = told(texts.mapInArrow(probe, ENTRIES), np.uint32, anchored)
