@@ -7,8 +7,6 @@ columns and the shuffle carries at most one row per distinct value per task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -165,79 +163,17 @@ def category_modes(df: DataFrame, categoricals: list[str]) -> DataFrame:
             .select("feature", F.col("value").cast("double").alias("default_value")))
 
 
-# A feature's middle values are located in a bracket that holds at most this
-# many values before the final exact ranking; larger brackets are narrowed.
-MEDIAN_BRACKET_ROWS = 1_000_000
-
-
-def exact_medians(df: DataFrame, features: list[str], bracket_rows: int = MEDIAN_BRACKET_ROWS,
-                  accuracy: int = 10_000) -> DataFrame:
+def exact_medians(df: DataFrame, features: list[str]) -> DataFrame:
     """Exact median (mean of the two middle values for an even count) of each
     feature's non-null, non-NaN values; NULL when it has none.
 
-    A global sort of every value per feature would put each feature in one
-    task. Instead the middle ranks are bracketed: approximate percentiles
-    propose bounds, an exact count confirms that both middle ranks lie between
-    them, and the bracket narrows until it holds at most ``bracket_rows``
-    values. Only those are ranked exactly. The driver sees a few numbers per
-    feature and round, never the values.
+    Values are counted first, so a value that most rows share is one entry,
+    and the median is read off the counts.
     """
-    spark = df.sparkSession
-    vals = double_values(df, features)
-    counts = {r["feature"]: r["n"] for r in vals.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-    state = {f: {"lo": -math.inf, "hi": math.inf, "below": 0, "m": counts[f]} for f in counts}
-
-    def in_bracket(feats: list[str]):
-        cond = F.lit(False)
-        for f in feats:
-            s = state[f]
-            cond = cond | ((F.col("feature") == f) & (F.col("value") >= s["lo"]) & (F.col("value") <= s["hi"]))
-        return cond
-
-    delta = 4.0 / accuracy
-    for _ in range(32):
-        wide = [f for f, s in state.items() if s["m"] > bracket_rows]
-        if not wide:
-            break
-        cur = vals.where(in_bracket(wide))
-        qs = {}
-        for f in wide:
-            s, n = state[f], counts[f]
-            k1, k2 = (n - 1) // 2, n // 2
-            qs[f] = (max(0.0, (k1 - s["below"]) / s["m"] - delta), min(1.0, (k2 - s["below"]) / s["m"] + delta))
-        # Percentages must be constants, so one aggregate asks every feature
-        # for all proposed positions and each keeps its own pair.
-        qlist = sorted({q for f in wide for q in qs[f]})
-        props = {r["feature"]: r["p"] for r in cur.groupBy("feature").agg(
-            F.percentile_approx("value", F.array(*[F.lit(q) for q in qlist]), accuracy).alias("p")).collect()}
-        new_bounds = {f: (float(props[f][qlist.index(qs[f][0])]), float(props[f][qlist.index(qs[f][1])]))
-                      for f in wide}
-        lo_map = F.create_map(*[x for f in wide for x in (F.lit(f), F.lit(new_bounds[f][0]))])
-        hi_map = F.create_map(*[x for f in wide for x in (F.lit(f), F.lit(new_bounds[f][1]))])
-        lo_c, hi_c = F.element_at(lo_map, F.col("feature")), F.element_at(hi_map, F.col("feature"))
-        chk = {r["feature"]: r for r in cur.groupBy("feature").agg(
-            F.count_if(F.col("value") < lo_c).alias("lt"),
-            F.count_if((F.col("value") >= lo_c) & (F.col("value") <= hi_c)).alias("inside")).collect()}
-        for f in wide:
-            s, n = state[f], counts[f]
-            k1, k2 = (n - 1) // 2, n // 2
-            lt, inside = chk[f]["lt"], chk[f]["inside"]
-            if s["below"] + lt <= k1 and k2 < s["below"] + lt + inside and inside < s["m"]:
-                state[f] = {"lo": new_bounds[f][0], "hi": new_bounds[f][1], "below": s["below"] + lt, "m": inside}
-        delta *= 2
-    feats = list(state)
-    if not feats:
-        return spark.createDataFrame([(f, None) for f in features], "feature string, median double")
-    cur = vals.where(in_bracket(feats))
-    below = F.element_at(F.create_map(*[x for f in feats for x in (F.lit(f), F.lit(state[f]["below"]))]), F.col("feature"))
-    k1 = F.element_at(F.create_map(*[x for f in feats for x in (F.lit(f), F.lit((counts[f] - 1) // 2))]), F.col("feature"))
-    k2 = F.element_at(F.create_map(*[x for f in feats for x in (F.lit(f), F.lit(counts[f] // 2))]), F.col("feature"))
-    w = Window.partitionBy("feature").orderBy("value")
-    ranked = cur.withColumn("_r", F.row_number().over(w) - 1 + below)
-    med = (ranked.where((F.col("_r") == k1) | (F.col("_r") == k2))
-           .groupBy("feature").agg(F.avg("value").alias("median")))
-    allf = spark.createDataFrame([(f,) for f in features], "feature string")
-    return allf.join(F.broadcast(med), "feature", "left")
+    counts = double_values(df, features).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    medians = counts.groupBy("feature").agg(F.percentile("value", 0.5, F.col("n")).alias("median"))
+    allf = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return allf.join(medians, "feature", "left")
 
 
 def approx_medians(df: DataFrame, features: list[str], accuracy: int = 10_000) -> DataFrame:

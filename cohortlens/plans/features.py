@@ -113,13 +113,15 @@ def sample_n(spark: SparkSession, data_dir: str, n: int = 600, seed: int = 42) -
 
 
 
-def fill_defaults(spark: SparkSession, data_dir: str, rejected_dir: str | None = None) -> DataFrame:
+def fill_defaults(spark: SparkSession, data_dir: str, rejected_dir: str | None = None,
+                  typical: bool = True) -> DataFrame:
     """Complete partial what-if requests with the model's typical defaults.
 
     A missing (NULL or NaN) feature takes its default in the column's type.
     A request giving a categorical code outside that feature's options is
     rejected and written aside. The feature table is the model's, at most
-    one row per feature, so it travels as literals.
+    one row per feature, so it travels as literals. Without ``typical`` a
+    missing value becomes 0, or the smallest option if 0 is not one.
     """
     rejected_dir = rejected_dir or stable_output_dir(spark, "fill_defaults_rejected", data_dir)
     meta = (read_table(spark, data_dir, "model_features")
@@ -136,8 +138,8 @@ def fill_defaults(spark: SparkSession, data_dir: str, rejected_dir: str | None =
         given = nan_to_null(x) if typ in ("double", "float") else x
         default = r["default_value"]
         opts = list(r["options"] or [])
-        if r["is_categorical"] and opts and (default is None or int(default) not in opts):
-            default = min(opts)
+        if not typical:
+            default = min(opts) if r["is_categorical"] and opts and 0 not in opts else 0
         filled.append(F.coalesce(given, F.lit(default).cast(typ)).alias(name))
         if r["is_categorical"] and opts:
             bad.append(F.when(given.isNotNull() & ~given.isin(*opts), F.lit(name)))

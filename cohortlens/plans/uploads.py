@@ -125,8 +125,8 @@ def scored_csv_lines(spark: SparkSession, data_dir: str, threshold: float = 0.60
     ranked = tagged.withColumn("_r", F.row_number().over(w_in)).join(offsets, ["upload_id", "_b"])
     body_lines = ranked.select("upload_id", (F.col("_off") + F.col("_r") + 1).cast("bigint").alias("out_line_no"),
                                "text")
-    scored_uploads = body.select("upload_id").distinct()
-    head = (up.headers(lines).join(scored_uploads, "upload_id")
+    accepted = up.dialects(lines).where("accepted").select("upload_id")
+    head = (up.headers(lines).join(accepted, "upload_id")
             .select("upload_id", F.lit(1).cast("bigint").alias("out_line_no"),
                     F.array_join(F.concat(F.transform("columns", _csv_field),
                                           F.array(*[F.lit(c) for c in outs])), ",").alias("text")))

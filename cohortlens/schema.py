@@ -133,23 +133,19 @@ class FeatureSpec:
     integer_outputs: frozenset[str] = field(default_factory=frozenset)
 
 
-def _s(raw: str) -> str:
-    return stored_name(raw)
-
-
 STUDENT_SPEC = FeatureSpec(
     ratios=(
-        ("approval_ratio_1st", _s(RAW_COLUMNS[24]), _s(RAW_COLUMNS[22])),
-        ("approval_ratio_2nd", _s(RAW_COLUMNS[30]), _s(RAW_COLUMNS[28])),
-        ("evaluation_ratio_1st", _s(RAW_COLUMNS[23]), _s(RAW_COLUMNS[22])),
-        ("evaluation_ratio_2nd", _s(RAW_COLUMNS[29]), _s(RAW_COLUMNS[28])),
+        ("approval_ratio_1st", "curricular_units_1st_sem_approved", "curricular_units_1st_sem_enrolled"),
+        ("approval_ratio_2nd", "curricular_units_2nd_sem_approved", "curricular_units_2nd_sem_enrolled"),
+        ("evaluation_ratio_1st", "curricular_units_1st_sem_evaluations", "curricular_units_1st_sem_enrolled"),
+        ("evaluation_ratio_2nd", "curricular_units_2nd_sem_evaluations", "curricular_units_2nd_sem_enrolled"),
     ),
     deltas=(
-        ("approval_trend", _s(RAW_COLUMNS[30]), _s(RAW_COLUMNS[24])),
-        ("enrollment_trend", _s(RAW_COLUMNS[28]), _s(RAW_COLUMNS[22])),
+        ("approval_trend", "curricular_units_2nd_sem_approved", "curricular_units_1st_sem_approved"),
+        ("enrollment_trend", "curricular_units_2nd_sem_enrolled", "curricular_units_1st_sem_enrolled"),
     ),
-    flags=tuple(_s(c) for c in RAW_FLAGS),
-    dropped=tuple(_s(c) for c in RAW_SEMESTER_COUNTS),
+    flags=tuple(stored_name(c) for c in RAW_FLAGS),
+    dropped=tuple(stored_name(c) for c in RAW_SEMESTER_COUNTS),
     outputs=tuple(ENGINEERED),
     integer_outputs=frozenset({"approval_trend", "enrollment_trend"}),
 )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,13 +35,16 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     It is the cluster's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run or a test) is a fresh folder made and registered.
+    none is a fresh folder made and registered, and only for a local run:
+    executors elsewhere could not read it.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.split("[")[0] == "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="cohortlens-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current
@@ -61,12 +63,3 @@ def stable_output_dir(spark: SparkSession, job: str, *parts: str) -> str:
     base = work_dir(spark).rstrip("/")
     tag = uuid.uuid5(uuid.NAMESPACE_URL, "|".join(parts)).hex if parts else "default"
     return f"{base}/{job}/{tag}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a path can be handed to local tools."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -21,6 +21,9 @@ from cohortlens.schema import RAW_COLUMNS, RAW_SEMESTER_COUNTS, RAW_TARGET, stor
 # Candidate delimiters, in tie-breaking order.
 DELIMITERS: list[str] = [",", ";", "\t", "|"]
 
+# A decimal number as files write it; casts alone would also take "120.5d".
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 _JAVA_QUOTE = {",": ",", ";": ";", "\t": "\\t", "|": "\\|"}
 
 
@@ -66,6 +69,8 @@ def headers(lines: DataFrame) -> DataFrame:
     """One row per upload: upload_id, file_name, received_at, delimiter,
     raw_names (as written, quotes removed) and columns (cleaned names)."""
     first = lines.where(F.col("line_no") == 1).select("upload_id", "file_name", "received_at", "line")
+    # A byte-order mark before a quoted name belongs inside its quotes.
+    first = first.withColumn("line", F.regexp_replace("line", '^\ufeff"', '"\ufeff'))
     d = first.withColumn("delimiter", detect_delimiter(F.col("line")))
     raw = F.transform(split_fields(F.col("line"), F.col("delimiter")), unquote)
     return d.select("upload_id", "file_name", "received_at", "delimiter", raw.alias("raw_names")).withColumn(
@@ -90,7 +95,7 @@ def dialects(lines: DataFrame) -> DataFrame:
     raw student columns it lacks, and whether it is accepted (nothing
     lacking, no two names cleaning alike)."""
     h = headers(lines)
-    counts = (lines.where((F.col("line_no") > 1) & ~F.col("line").rlike(r"^\s*$"))
+    counts = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
               .groupBy("upload_id").agg(F.count(F.lit(1)).alias("data_lines")))
     missing = _absent(RAW_COLUMNS, F.col("columns"))
     unique = F.size(F.array_distinct("columns")) == F.size("columns")
@@ -123,7 +128,7 @@ def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         "upload_id", F.when(F.size("missing") > 0, F.lit("missing_columns")).otherwise(F.lit("duplicate_names"))
         .alias("reason"), "missing")
     good = info.where(F.col("accepted")).select("upload_id", "delimiter", "columns")
-    data = lines.where((F.col("line_no") > 1) & ~F.col("line").rlike(r"^\s*$")).select("upload_id", "line_no", "line")
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("upload_id", "line_no", "line")
     joined = data.join(good, "upload_id")
     # Split, unquote and map missing tokens once per line; the columns are
     # then plain lookups by header position.
@@ -136,7 +141,7 @@ def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     # Step 1: the text and the typed value of every column. Step 2 refers to
     # them by name, so no lookup or cast is generated twice.
     text = [F.try_element_at(F.col("_kv"), F.lit(raw)).alias(f"_s{i}") for i, raw in enumerate(targets)]
-    typed = [F.col(f"_s{i}").try_cast(stored_type(stored_name(raw))).alias(f"_t{i}")
+    typed = [F.when(F.col(f"_s{i}").rlike(NUMBER), F.col(f"_s{i}").try_cast(stored_type(stored_name(raw)))).alias(f"_t{i}")
              for i, raw in enumerate(targets[:-1])]
     step1 = staged.select("upload_id", "line_no", (F.size("_f") == F.size("columns")).alias("_count_ok"),
                           *text).select("*", *typed)
@@ -162,7 +167,7 @@ def input_fields(lines: DataFrame) -> DataFrame:
     upload_id, line_no, the cleaned header names and the unquoted fields."""
     d = dialects(lines).where("accepted").select("upload_id")
     h = headers(lines).select("upload_id", "delimiter", "columns").join(d, "upload_id")
-    data = lines.where((F.col("line_no") > 1) & ~F.col("line").rlike(r"^\s*$")).select("upload_id", "line_no", "line")
+    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("upload_id", "line_no", "line")
     f = split_fields(F.col("line"), F.col("delimiter"))
     j = data.join(h, "upload_id").select("upload_id", "line_no", "columns", F.transform(f, unquote).alias("fields"))
     return j.where(F.size("fields") == F.size("columns"))

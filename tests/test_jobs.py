@@ -18,10 +18,9 @@ def _duck(sf_dir, sql):
 
 
 def _norm(rows):
-    out = []
-    for r in rows:
-        out.append(tuple(round(v, 6) if isinstance(v, float) else v for v in r))
-    return sorted(out, key=repr)
+    """Sorted by everything but floats, which compare with a tolerance."""
+    rows = sorted(map(tuple, rows), key=lambda r: repr([v for v in r if not isinstance(v, float)]))
+    return [tuple(pytest.approx(v, abs=2e-6) if isinstance(v, float) else v for v in r) for r in rows]
 
 
 @pytest.mark.parametrize("fn,sql", [
@@ -31,7 +30,7 @@ def _norm(rows):
     (deployed.gain_importance, deployed.GAIN_IMPORTANCE_SQL),
 ])
 def test_against_duckdb(spark, sf001, fn, sql):
-    got = _norm(tuple(r) for r in fn(spark, sf001).collect())
+    got = sorted(map(tuple, fn(spark, sf001).collect()), key=lambda r: repr([v for v in r if not isinstance(v, float)]))
     assert got == _norm(_duck(sf001, sql))
 
 
@@ -42,6 +41,7 @@ def test_quarantine_against_duckdb(spark, sf001):
 
 
 def test_split_quotas():
+    assert split_quotas({"Dropout": 2, "Enrolled": 5, "Graduate": 11}, 0.2) == {"Dropout": 1, "Enrolled": 1, "Graduate": 2}
     assert split_quotas({"Dropout": 4580, "Enrolled": 2751, "Graduate": 7669}, 0.2) == {
         "Dropout": 916, "Enrolled": 550, "Graduate": 1534}
 
@@ -75,4 +75,25 @@ def test_feature_defaults_examples(spark):
 
     df = spark.createDataFrame([(3, 1.0), (3, 2.0), (1, 3.0), (1, 10.0), (2, None)], "c bigint, x double")
     assert category_modes(df, ["c"]).collect()[0].default_value == 1.0
-    assert exact_medians(df, ["x"], bracket_rows=2).collect()[0].median == 2.5
+    assert exact_medians(df, ["x"]).collect()[0].median == 2.5
+    hot = spark.createDataFrame([(1.0,)] * 95 + [(float(i),) for i in range(2, 7)], "x double")
+    assert exact_medians(hot, ["x"]).collect()[0].median == 1.0
+
+
+def test_score_scenarios(spark, sf001, tmp_path):
+    """Probabilities are those of the scoring engine; reasons and the base add up toward the margins' order."""
+    from cohortlens.operators.ensemble import predict_proba
+    from cohortlens.plans import explain
+
+    got = {r.request_id: r for r in explain.score_scenarios(spark, sf001, rejected_dir=str(tmp_path / "a")).collect()}
+    model = deployed.deployed_model(spark, sf001)
+    filled = features.fill_defaults(spark, sf001, str(tmp_path / "b"))
+    plain = predict_proba(filled.select("request_id", *model.columns), model, "p").collect()
+    assert {r.request_id for r in plain} == set(got)
+    for r in plain:
+        order = sorted(range(3), key=lambda i: (-r.p[i], i))
+        own = got[r.request_id]
+        assert own.classes == [model.class_names[i] for i in order] and own.PredictedOutcome == own.classes[0]
+        assert own.probabilities == pytest.approx([r.p[i] for i in order])
+        sizes = [abs(c) for c in own.contributions]
+        assert len(own.reasons) == 12 and sizes == sorted(sizes, reverse=True)
