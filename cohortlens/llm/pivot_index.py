@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,8 +25,9 @@ BLOCK = 4000
 
 
 def comparable(vectors: DataFrame) -> DataFrame:
-    """(vec_id, vector array<double>) without null, zero, non-finite or null-holding vectors and those of a rarer length."""
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where(
+    """(vec_id, vector) without null, zero, non-finite or null-holding vectors and those of a rarer length."""
+    single = vectors.schema["embedding"].dataType.simpleString() == "array<float>"
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>" if single else "array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull() & F.exists("vector", lambda x: x != 0)
         & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
     usual = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
@@ -47,33 +48,46 @@ def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.argsort(-(vectors @ pivots.T), axis=1, kind="stable")[:, :ORDER]
 
 
-def _places(orders: np.ndarray, pivots: int) -> np.ndarray:
-    """Each pivot's place in each order; ORDER if it isn't in it."""
-    places = np.full((len(orders), pivots), ORDER, np.int16)
-    np.put_along_axis(places, orders, np.arange(orders.shape[1], dtype=np.int16)[None], axis=1)
-    return places
+def footrules(order: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The footrule distance of one pivot order to others, less a constant.
+
+    places has a row per pivot with its place in each other order, or the
+    orders' length where it is missing. A pivot at place i here and t there
+    adds |t - i|; those that only the other order has add what the places t
+    of the common ones leave over, hence |t - i| + t.
+    """
+    own = np.arange(len(order), dtype=np.int16)[:, None]
+    return np.maximum(2 * places[order] - own, own).sum(axis=0, dtype=np.int32)
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _search_block(rows: pd.DataFrame, pivots: np.ndarray, k: int, share: float) -> pd.DataFrame:
+def _search_block(rows: pa.Table, pivots: int, k: int, share: float) -> pa.Table:
     """The k best of a block of one file for each of its queries."""
-    rows = rows.sort_values("vec_id", kind="stable")
-    vectors, ids, asks = np.stack(rows["vector"].to_numpy()), rows["vec_id"].to_numpy(), rows["asks"].to_numpy()
-    posted, posted_ids = vectors[~asks], ids[~asks]
-    found = []
-    if len(posted) and asks.any():
-        places = _places(nearest_pivots(vectors, pivots), len(pivots))
-        reread = max(1000, int(len(posted) * share))
-        for query, own, place in zip(vectors[asks], ids[asks], places[asks], strict=True):
-            other = posted_ids != own
-            footrule = np.abs(places[~asks] - place).sum(axis=1, dtype=np.int64) * len(posted) + np.arange(len(posted))
-            near = np.flatnonzero(other)
-            if len(near) > reread:
-                near = near[np.argpartition(footrule[near], reread)[:reread]]
-            # Added up in order, equal vectors get equal scores in every block.
-            scores = np.cumsum(posted[near] * query, axis=1)[:, -1]
-            best = np.lexsort((posted_ids[near], -scores))[:k]
-            found.append(pd.DataFrame({"query_id": own, "vec_id": posted_ids[near][best], "score": scores[best]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+    rows = rows.sort_by("vec_id")
+    asks, ids = rows["asks"].to_numpy(), rows["vec_id"].to_numpy()
+    vectors, orders = _matrix(rows["vector"]).astype(np.float64), _matrix(rows["pivots"])
+    posted, posted_ids, length = vectors[~asks], ids[~asks], orders.shape[1]
+    places = np.full((pivots, len(posted)), length, np.int16)
+    places[orders[~asks].T, np.arange(len(posted))] = np.arange(length, dtype=np.int16)[:, None]
+    reread = max(1000, int(len(posted) * share))
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    for query, own, order in zip(vectors[asks], ids[asks], orders[asks], strict=True):
+        near = np.flatnonzero(posted_ids != own)
+        if len(near) > reread:
+            ranked = footrules(order, places).astype(np.int64) * len(posted) + np.arange(len(posted))
+            near = near[np.argpartition(ranked[near], reread)[:reread]]
+        scores = (posted @ query)[near]
+        if len(near) > k:
+            # Products are rounded differently in every block, so what is as good as the k-th stays until the exact sums below.
+            least = np.partition(scores, -k)[-k]
+            near = near[scores >= least - 1e-12 * np.abs(posted[near]).max() * np.abs(query).sum()]
+        scores = np.cumsum(posted[near] * query, axis=1)[:, -1]
+        best = np.lexsort((posted_ids[near], -scores))[:k]
+        found.append((np.full(len(best), own), posted_ids[near][best], scores[best]))
+    return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.25) -> DataFrame:
@@ -84,35 +98,33 @@ def search(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0
     with the same vector count once. share is the part of each file that is
     reranked, at least 1000 vectors.
     """
-    posted = saved(comparable(vectors))
-    asked = saved(comparable(queries))
+    posted, asked = saved(comparable(vectors)), comparable(queries)
     if posted.isEmpty() or asked.isEmpty():
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     pivots = choose_pivots(posted)
 
-    def files(width: int):
-        def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                if len(batch):
-                    near = nearest_pivots(np.stack(batch["vector"].to_numpy()), pivots)[:, :width]
-                    yield pd.DataFrame({"vec_id": batch["vec_id"], "vector": batch["vector"], "files": list(near.astype(np.int32))})
-        return each
+    def with_pivots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                near = nearest_pivots(_matrix(pa.chunked_array([batch["vector"]])).astype(np.float64), pivots).astype(np.int16)
+                lists = pa.ListArray.from_arrays(np.arange(0, near.size + 1, near.shape[1], dtype=np.int32), near.ravel())
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "pivots"])
 
     def entries(rows: DataFrame, width: int) -> DataFrame:
-        return rows.mapInPandas(files(width), "vec_id long, vector array<double>, files array<int>").select(
-            "vec_id", "vector", F.explode("files").alias("file"))
+        ordered = saved(rows.mapInArrow(with_pivots, f"vec_id long, vector {rows.schema['vector'].dataType.simpleString()}, pivots array<smallint>"))
+        return ordered.select("*", F.explode(F.slice("pivots", 1, width)).alias("file"))
 
-    def blocks(rows: DataFrame, width: int) -> list[int]:
-        counts = dict(entries(rows, width).groupBy("file").count().collect())
+    def blocks(entries: DataFrame) -> list[int]:
+        counts = dict(entries.groupBy("file").count().collect())
         return [1 + counts.get(file, 0) // BLOCK for file in range(len(pivots))]
 
     posts, asks = entries(posted, POSTED), entries(asked, PROBED)
-    post_blocks, ask_blocks = F.lit(blocks(posted, POSTED)), F.lit(blocks(asked, PROBED))
+    post_blocks, ask_blocks = F.lit(blocks(posts)), F.lit(blocks(asks))
     own_post, own_ask = (F.pmod(F.xxhash64("vec_id"), F.get(n, F.col("file"))).cast("int") for n in (post_blocks, ask_blocks))
     posts = posts.select("*", F.lit(False).alias("asks"), own_post.alias("a"), F.explode(F.sequence(F.lit(0), F.get(ask_blocks, F.col("file")) - 1)).alias("b"))
     asks = asks.select("*", F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), F.get(post_blocks, F.col("file")) - 1)).alias("a"), own_ask.alias("b"))
-    found = posts.unionByName(asks).groupBy("file", "a", "b").applyInPandas(
-        lambda rows: _search_block(rows, pivots, k, share), "query_id long, vec_id long, score double")
+    found = posts.unionByName(asks).groupBy("file", "a", "b").applyInArrow(
+        lambda rows: _search_block(rows, len(pivots), k, share), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).select(
         "query_id", F.row_number().over(order).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

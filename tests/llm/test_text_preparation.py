@@ -225,3 +225,13 @@ def test_empty_tables_give_no_rows(spark, nothing):
                    sketches.fingerprint_documents(nothing), language.predict_languages(nothing), toxicity.score_documents(nothing, labels),
                    pivot_index.search(vectors, vectors)):
         assert result.count() == 0
+
+
+def test_footrule_ranks_like_its_definition():
+    rng = np.random.default_rng(5)
+    orders = np.array([rng.permutation(40)[:12] for _ in range(50)])
+    full = np.full((50, 40), 12)
+    for row, order in zip(full, orders, strict=True):
+        row[order] = range(12)
+    less = pivot_index.footrules(orders[0], full.T.astype(np.int16)) - np.abs(full - full[0]).sum(axis=1)
+    assert len(set(less.tolist())) == 1
