@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.plans.common import RECORDS_TABLE
 from cohortlens.schema import RECORD_COLUMNS
-from cohortlens.session import stable_output_dir
+from cohortlens.session import state_dir
 from cohortlens.streaming.upsert import current_table, upsert_batches
 
 
 def stream_upsert_student_records(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the delivered record files as a stream, upsert each micro-batch
-    into the current-records table and return that table."""
-    out_dir = out_dir or stable_output_dir(spark, "stream_upsert_student_records", data_dir)
+    into the current-records table and return that table. A restart with the
+    same out_dir reads only files that arrived since."""
+    out_dir = out_dir or state_dir(spark, "stream_upsert_student_records", data_dir)
     table = f"{data_dir.rstrip('/')}/{RECORDS_TABLE}.parquet"
     schema = spark.read.parquet(table).schema
     # A file source watches a folder or a glob; a one-character class turns

@@ -63,3 +63,13 @@ def stable_output_dir(spark: SparkSession, job: str, *parts: str) -> str:
     base = work_dir(spark).rstrip("/")
     tag = uuid.uuid5(uuid.NAMESPACE_URL, "|".join(parts)).hex if parts else "default"
     return f"{base}/{job}/{tag}"
+
+
+def state_dir(spark: SparkSession, job: str, *parts: str) -> str:
+    """Where a restarted ``job`` finds the progress of its earlier runs.
+
+    Each session makes a folder of its own below ``spark.checkpoint.dir``, so
+    the setting itself is the base. A local run without it starts anew.
+    """
+    base = (spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)).rstrip("/")
+    return f"{base}/{job}/{uuid.uuid5(uuid.NAMESPACE_URL, '|'.join(parts)).hex}"

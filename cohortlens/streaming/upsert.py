@@ -1,9 +1,9 @@
 """Keep a current-records table up to date from a stream of deliveries.
 
-Each micro-batch is reduced to the latest version per key and written as
-its own partition ``batch_id=<n>`` of a version log; a retried batch
-overwrites its own partition, and the streaming checkpoint makes a restart
-resume after the last committed batch, so nothing is lost or repeated.
+Each micro-batch is reduced to the latest version per key and appended to a
+version log. The streaming checkpoint makes a restart resume after the last
+committed batch; a batch retried after a failure may append the same versions
+again, which changes nothing.
 The current table is the latest version per key over the log (merge on
 read), which does not depend on batch boundaries or arrival order: a late,
 older version never wins, and exact repeats collapse.
@@ -30,7 +30,7 @@ def upsert_batches(spark: SparkSession, source_path: str, schema: StructType, ta
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = latest_versions(with_instants(batch), key, version)
-        latest.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+        latest.write.mode("append").parquet(log_dir)
 
     query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
@@ -41,4 +41,4 @@ def current_table(spark: SparkSession, table_dir: str, key: str = "record_id",
                   version: str = "loaded_at") -> DataFrame:
     """The latest version of every key over all committed batches."""
     log = spark.read.parquet(table_dir.rstrip("/") + "/versions")
-    return latest_versions(log, key, version).drop("batch_id")
+    return latest_versions(log, key, version)

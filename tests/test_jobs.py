@@ -70,6 +70,20 @@ def test_stream_upsert_equals_ingest(spark, sf001, tmp_path):
     assert s.exceptAll(b).count() == 0 and b.exceptAll(s).count() == 0
 
 
+def test_restarted_upsert_reads_only_new_files(spark, sf001, tmp_path):
+    table, out = str(tmp_path / "student_records.parquet"), str(tmp_path / "state")
+    rows = spark.read.parquet(os.path.join(sf001, "student_records.parquet"))
+    old, new = rows.where("record_id % 3 != 0"), rows.where("record_id % 3 = 0")
+    old.coalesce(1).write.parquet(table)
+    streams.stream_upsert_student_records(spark, str(tmp_path), out_dir=out)
+    before = spark.read.parquet(f"{out}/table/versions").count()
+    new.coalesce(1).write.mode("append").parquet(table)
+    current = streams.stream_upsert_student_records(spark.newSession(), str(tmp_path), out_dir=out)
+    after = spark.read.parquet(f"{out}/table/versions").count()
+    assert after - before == new.select("record_id").distinct().count()
+    assert current.count() == rows.select("record_id").distinct().count()
+
+
 def test_feature_defaults_examples(spark):
     from cohortlens.operators.profile import category_modes, exact_medians
 
