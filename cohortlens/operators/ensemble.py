@@ -16,10 +16,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from cohortlens.functions.columns import col, nan_to_null
 from cohortlens.schema import clean_name, stored_name
 
 # Node-table schema shared by the deployed model and trained models.
@@ -27,15 +26,6 @@ NODE_SCHEMA = ("tree bigint, class bigint, node bigint, feature string, threshol
                "right bigint, missing bigint, leaf double, cover double, gain double")
 NODE_COLUMNS = ["tree", "class", "node", "feature", "threshold", "left", "right", "missing", "leaf", "cover", "gain"]
 
-# Largest node table read into one process; far above any supported model
-# (300 rounds x 3 classes x 127 nodes is about 115,000).
-MAX_MODEL_NODES = 2_000_000
-
-# Models up to this many split nodes score as generated JVM expressions
-# (larger nested CASE trees exceed what whole-stage code generation compiles);
-# larger ones score in vectorized Python over Arrow batches.
-MAX_EXPRESSION_SPLITS = 256
-
 
 @dataclass
 class TreeEnsemble:
@@ -96,10 +86,10 @@ def ensemble_from_rows(rows: list, features: list[str], class_names: list[str],
     """Build a :class:`TreeEnsemble` from node-table rows (dicts or Rows).
 
     Split features are matched to ``features`` by cleaned name, so a trained
-    name with a stray tab still finds its column.
+    name with a stray tab still finds its column. A split that lacks its
+    feature, threshold or a child can't route rows: it ends the tree there as
+    a leaf of its ``leaf`` value, or 0, and what hangs below it is not used.
     """
-    if len(rows) > MAX_MODEL_NODES:
-        raise ValueError(f"model has {len(rows)} nodes, more than {MAX_MODEL_NODES}")
     by_clean = {clean_name(f): i for i, f in enumerate(features)}
     trees: dict[int, dict[int, object]] = {}
     tree_cls: dict[int, int] = {}
@@ -142,7 +132,6 @@ def ensemble_from_rows(rows: list, features: list[str], class_names: list[str],
                 left.append(base + i)
                 right.append(base + i)
                 miss.append(base + i)
-                # An incomplete split or a leaf without a value counts as a leaf of value 0.
                 leaf = r["leaf"]
                 value.append(float(leaf) if leaf is not None and leaf == leaf else 0.0)
                 gain.append(0.0)
@@ -169,7 +158,7 @@ def load_ensemble(trees: DataFrame, features: DataFrame, classes: DataFrame) ->
     """Read a model from its node, feature and class tables."""
     feats = [r["feature"] for r in features.select("position", "feature").orderBy("position").collect()]
     names = [r["class_name"] for r in classes.select("class_index", "class_name").orderBy("class_index").collect()]
-    rows = trees.select(*NODE_COLUMNS).dropDuplicates(["tree", "node"]).limit(MAX_MODEL_NODES + 1).collect()
+    rows = trees.select(*NODE_COLUMNS).dropDuplicates(["tree", "node"]).collect()
     return ensemble_from_rows(rows, feats, names)
 
 
@@ -217,74 +206,17 @@ def batch_matrix(batch: pa.RecordBatch, columns: list[str]) -> np.ndarray:
     return out
 
 
-# ------------------------------------------------------------------ JVM side
-
-def _tree_expr(model: TreeEnsemble, g: int, xs: list[Column]) -> Column:
-    f = int(model.feat[g])
-    if f < 0:
-        return F.lit(float(model.value[g]))
-    x, t = xs[f], float(model.thr[g])
-    lo = _tree_expr(model, int(model.left[g]), xs)
-    hi = _tree_expr(model, int(model.right[g]), xs)
-    if model.miss[g] == model.left[g]:
-        return F.when(x.isNull() | (x < t), lo).otherwise(hi)
-    return F.when(x.isNotNull() & (x < t), lo).otherwise(hi)
-
-
-def margin_columns(model: TreeEnsemble, xs: list[Column]) -> list[Column]:
-    """One margin expression per class: sums of nested CASE expressions.
-
-    ``xs`` are the features as doubles with NaN already turned into NULL.
-    """
-    per_class: list[list[Column]] = [[] for _ in range(model.n_classes)]
-    for t, root in enumerate(model.roots):
-        per_class[int(model.tree_class[t])].append(_tree_expr(model, int(root), xs))
-    out = []
-    for exprs in per_class:
-        total = F.lit(float(model.base_margin))
-        for e in exprs:
-            total = total + e
-        out.append(total)
-    return out
-
-
-def softmax_columns(ms: list[Column]) -> list[Column]:
-    top = F.greatest(*ms) if len(ms) > 1 else ms[0]
-    es = [F.exp(m - top) for m in ms]
-    total = es[0]
-    for e in es[1:]:
-        total = total + e
-    return [e / total for e in es]
-
+# ---------------------------------------------------------------- Spark side
 
 def predict_proba(df: DataFrame, model: TreeEnsemble, out: str = "probs",
                   margins_out: str | None = None) -> DataFrame:
     """Append ``out``: array<double> of class probabilities in class order.
 
-    Small models become one projection of generated expressions (no Python,
-    no shuffle); larger ones run vectorized over Arrow batches in
-    ``mapInArrow``. Either way each row is scored where it lies.
+    Each row is scored where it lies, vectorized over Arrow batches.
     """
     missing = [c for c in model.columns if c not in df.columns]
     if missing:
         raise ValueError(f"missing model features: {missing}")
-    if model.n_splits <= MAX_EXPRESSION_SPLITS:
-        xs = [nan_to_null(col(c).cast("double")) for c in model.columns]
-        ms = margin_columns(model, xs)
-        # Margins are materialised once, then reused by the softmax.
-        tmp = [f"_m{i}" for i in range(len(ms))]
-        staged = df.select("*", *[m.alias(n) for m, n in zip(ms, tmp)])
-        ps = softmax_columns([F.col(n) for n in tmp])
-        extra = [F.array(*ps).alias(out)]
-        if margins_out:
-            extra.append(F.array(*[F.col(n) for n in tmp]).alias(margins_out))
-        return staged.select(*[col(c) for c in df.columns], *extra)
-    return _predict_arrow(df, model, out, margins_out)
-
-
-def _predict_arrow(df: DataFrame, model: TreeEnsemble, out: str, margins_out: str | None) -> DataFrame:
-    from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
-
     fields = list(df.schema.fields) + [StructField(out, ArrayType(DoubleType(), False), False)]
     if margins_out:
         fields.append(StructField(margins_out, ArrayType(DoubleType(), False), False))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import explain as ex
 from cohortlens.operators import metrics
-from cohortlens.operators.ensemble import ensemble_from_rows, margins, predict_proba, _predict_arrow
+from cohortlens.operators.ensemble import ensemble_from_rows, margins, predict_proba
 from cohortlens.operators.treeshap import ShapTables, base_values
 
 FEATURES = ["approval_ratio_2nd", "tuition_ok", "grade_1"]
@@ -47,10 +47,8 @@ def test_margins_and_probabilities(spark):
     m = model()
     x = np.array([[0, 0, 5], [0.5, 1, 10], [1, 1, np.nan]], dtype=float)
     assert np.allclose(margins(m, x), [[1.5, -0.5, -0.75], [-1, 0.75, -0.75], [-1, -0.25, 1.25]])
-    jvm = [r.p for r in predict_proba(rows(spark), m, "p").orderBy("id").collect()]
-    arrow = [r.p for r in _predict_arrow(rows(spark), m, "p", None).orderBy("id").collect()]
-    assert np.allclose(jvm, arrow)
-    assert np.allclose(jvm[0], [0.805974, 0.109077, 0.084949], atol=1e-6)
+    got = [r.p for r in predict_proba(rows(spark), m, "p").orderBy("id").collect()]
+    assert np.allclose(got[0], [0.805974, 0.109077, 0.084949], atol=1e-6)
 
 
 def test_base_values():
