@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators import scoring
+from cohortlens.operators.ensemble import TreeEnsemble
 from cohortlens.operators.features import engineer_features
 from cohortlens.plans.deployed import deployed_model
 from cohortlens.schema import ENGINEERED, RAW_SEMESTER_COUNTS, STORED_COLUMNS, clean_name
@@ -79,18 +80,20 @@ def _named(name: str):
     return lambda pair: pair["clean"] == F.lit(name)
 
 
-def score_uploads_batch(spark: SparkSession, data_dir: str, threshold: float = 0.60) -> DataFrame:
-    """Score every parsed line of the accepted uploads with the deployed
-    model: upload_id, line_no, outcome, class probabilities and risk flag.
-    Flags that are missing stay missing and follow the trees' missing
-    branches."""
-    model = deployed_model(spark, data_dir)
-    rows, _, _ = up.parse(_lines(spark, data_dir))
-    eng = engineer_features(rows.select("upload_id", "line_no", *STORED_COLUMNS),
+def score_lines(lines: DataFrame, model: TreeEnsemble, threshold: float = 0.60) -> DataFrame:
+    """upload_id, line_no, outcome, class probabilities and risk flag of every
+    line that parses. Flags that are missing stay missing and follow the
+    trees' missing branches."""
+    eng = engineer_features(up.accepted_rows(lines).select("upload_id", "line_no", *STORED_COLUMNS),
                             keep_before=["upload_id", "line_no"], strict_flags=False)
     return scoring.score_batch(eng, model, threshold, keep=["upload_id", "line_no"])
 
 
+def score_uploads_batch(spark: SparkSession, data_dir: str, threshold: float = 0.60) -> DataFrame:
+    """Score every parsed line of the accepted uploads with the deployed model."""
+    return score_lines(_lines(spark, data_dir), deployed_model(spark, data_dir), threshold)
+
+
 def _csv_field(c):
     """A value as a CSV field: quoted when it holds a comma, quote or line
     break, inner quotes doubled; NULL becomes empty."""
@@ -125,8 +128,7 @@ def scored_csv_lines(spark: SparkSession, data_dir: str, threshold: float = 0.60
     ranked = tagged.withColumn("_r", F.row_number().over(w_in)).join(offsets, ["upload_id", "_b"])
     body_lines = ranked.select("upload_id", (F.col("_off") + F.col("_r") + 1).cast("bigint").alias("out_line_no"),
                                "text")
-    accepted = up.dialects(lines).where("accepted").select("upload_id")
-    head = (up.headers(lines).join(accepted, "upload_id")
+    head = (up.dialects(lines).where("accepted")
             .select("upload_id", F.lit(1).cast("bigint").alias("out_line_no"),
                     F.array_join(F.concat(F.transform("columns", _csv_field),
                                           F.array(*[F.lit(c) for c in outs])), ",").alias("text")))
@@ -141,5 +143,3 @@ def write_scored_csv(spark: SparkSession, data_dir: str, out_dir: str | None = N
     (lines.repartition("upload_id").sortWithinPartitions("upload_id", "out_line_no")
      .select("upload_id", "text").write.mode("overwrite").partitionBy("upload_id").text(out_dir))
     return lines
-
-

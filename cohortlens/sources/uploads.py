@@ -92,17 +92,12 @@ def _absent(names: list[str], columns: Column) -> Column:
 
 def dialects(lines: DataFrame) -> DataFrame:
     """Per upload: delimiter, cleaned columns, non-empty data line count, the
-    raw student columns it lacks, and whether it is accepted (nothing
-    lacking, no two names cleaning alike)."""
-    h = headers(lines)
+    raw student columns it lacks, and whether it is accepted."""
     counts = (lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
               .groupBy("upload_id").agg(F.count(F.lit(1)).alias("data_lines")))
-    missing = _absent(RAW_COLUMNS, F.col("columns"))
-    unique = F.size(F.array_distinct("columns")) == F.size("columns")
-    return (h.join(counts, "upload_id", "left")
-            .select("upload_id", "file_name", "received_at", "delimiter", "columns",
-                    F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
-                    missing.alias("missing"), ((F.size(missing) == 0) & unique).alias("accepted")))
+    return _judged_headers(lines).join(counts, "upload_id", "left").select(
+        "upload_id", "file_name", "received_at", "delimiter", "columns",
+        F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"), "missing", "accepted")
 
 
 def required_columns(lines: DataFrame, required: list[str] = RAW_SEMESTER_COUNTS) -> DataFrame:
@@ -113,21 +108,18 @@ def required_columns(lines: DataFrame, required: list[str] = RAW_SEMESTER_COUNTS
     return h.select("upload_id", missing.alias("missing"), (F.size(missing) == 0).alias("ok"))
 
 
-def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Typed rows of accepted uploads, plus (rejected uploads, rejected lines).
+def _judged_headers(lines: DataFrame) -> DataFrame:
+    """headers with the raw student columns each upload lacks and whether it
+    is accepted (nothing lacking, no two names cleaning alike)."""
+    missing = _absent(RAW_COLUMNS, F.col("columns"))
+    unique = F.size(F.array_distinct("columns")) == F.size("columns")
+    return headers(lines).select("*", missing.alias("missing"), ((F.size(missing) == 0) & unique).alias("accepted"))
 
-    Rows: upload_id, line_no, the 36 raw columns under their stored names,
-    then target (NULL when the upload has no Target column); extra columns
-    are dropped. A line is rejected when its field count differs from the
-    header's or a value does not parse as its column's type.
-    """
-    d = dialects(lines)
-    h = headers(lines).select("upload_id", "delimiter", "raw_names", "columns")
-    info = d.select("upload_id", "accepted", "missing").join(h, "upload_id")
-    rejected_uploads = info.where(~F.col("accepted")).select(
-        "upload_id", F.when(F.size("missing") > 0, F.lit("missing_columns")).otherwise(F.lit("duplicate_names"))
-        .alias("reason"), "missing")
-    good = info.where(F.col("accepted")).select("upload_id", "delimiter", "columns")
+
+def _checked_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of accepted uploads as typed columns, with ``_reason``
+    telling why it is rejected (NULL when it is not)."""
+    good = _judged_headers(lines).where("accepted").select("upload_id", "delimiter", "columns")
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("upload_id", "line_no", "line")
     joined = data.join(good, "upload_id")
     # Split, unquote and map missing tokens once per line; the columns are
@@ -147,15 +139,35 @@ def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
                           *text).select("*", *typed)
     bad = [F.when(F.col(f"_s{i}").isNotNull() & F.col(f"_t{i}").isNull(), F.lit(stored_name(raw)))
            for i, raw in enumerate(targets[:-1])]
-    checked = step1.select(
+    row = F.struct(
         "upload_id", "line_no",
         F.when(~F.col("_count_ok"), F.lit("field_count"))
         .otherwise(F.concat(F.lit("bad_value:"), F.coalesce(*bad))).alias("_reason"),
         *[F.col(f"_t{i}").alias(stored_name(raw)) for i, raw in enumerate(targets[:-1])],
         F.col(f"_s{len(targets) - 1}").alias("target"))
-    # Kept, because a filter on _reason would otherwise be pushed below the
+    # A generator, because a filter on _reason would be pushed below a plain
     # projection and repeat every lookup and cast inside the predicate.
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    return step1.select(F.inline(F.array(row)))
+
+
+def accepted_rows(lines: DataFrame) -> DataFrame:
+    """Typed rows of accepted uploads: upload_id, line_no, the 36 raw columns
+    under their stored names, then target (NULL when the upload has no Target
+    column); extra columns are dropped."""
+    return _checked_lines(lines).where(F.col("_reason").isNull()).drop("_reason")
+
+
+def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """accepted_rows, plus (rejected uploads, rejected lines).
+
+    A line is rejected when its field count differs from the header's or a
+    value does not parse as its column's type. The parsed lines are cached, as
+    both rows and rejected lines come from them.
+    """
+    rejected_uploads = _judged_headers(lines).where(~F.col("accepted")).select(
+        "upload_id", F.when(F.size("missing") > 0, F.lit("missing_columns")).otherwise(F.lit("duplicate_names"))
+        .alias("reason"), "missing")
+    checked = _checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     rows = checked.where(F.col("_reason").isNull()).drop("_reason")
     rejected_lines = checked.where(F.col("_reason").isNotNull()).select(
         "upload_id", "line_no", F.col("_reason").alias("reason"))
@@ -165,8 +177,7 @@ def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 def input_fields(lines: DataFrame) -> DataFrame:
     """Data lines of accepted uploads whose field count matches the header:
     upload_id, line_no, the cleaned header names and the unquoted fields."""
-    d = dialects(lines).where("accepted").select("upload_id")
-    h = headers(lines).select("upload_id", "delimiter", "columns").join(d, "upload_id")
+    h = _judged_headers(lines).where("accepted").select("upload_id", "delimiter", "columns")
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("upload_id", "line_no", "line")
     f = split_fields(F.col("line"), F.col("delimiter"))
     j = data.join(h, "upload_id").select("upload_id", "line_no", "columns", F.transform(f, unquote).alias("fields"))

@@ -5,9 +5,11 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators.sampling import split_quotas
-from cohortlens.plans import deployed, features, profiling, records, streams
+from cohortlens.plans import deployed, features, profiling, records, streams, uploads
+from cohortlens.streaming.upsert import current_table, upsert_batches
 
 
 def _duck(sf_dir, sql):
@@ -76,14 +78,40 @@ def test_restarted_upsert_reads_only_new_files(spark, sf001, tmp_path):
     old, new = rows.where("record_id % 3 != 0"), rows.where("record_id % 3 = 0")
     old.coalesce(1).write.parquet(table)
     streams.stream_upsert_student_records(spark, str(tmp_path), out_dir=out)
-    before = spark.read.parquet(f"{out}/table/versions").count()
+    before = spark.read.parquet(f"{out}/table").count()
     new.coalesce(1).write.mode("append").parquet(table)
     current = streams.stream_upsert_student_records(spark.newSession(), str(tmp_path), out_dir=out)
-    after = spark.read.parquet(f"{out}/table/versions").count()
+    after = spark.read.parquet(f"{out}/table").count()
     assert after - before == new.select("record_id").distinct().count()
     assert current.count() == rows.select("record_id").distinct().count()
 
 
+def test_upserts_are_folded_into_whole_copies(spark, tmp_path):
+    deliveries, table = str(tmp_path / "deliveries"), str(tmp_path / "table")
+    for key, version in [(1, 5), (2, 1), (1, 3), (2, 4), (3, 1)]:
+        rows = spark.createDataFrame([(key, version)], "record_id long, loaded_at long")
+        rows.coalesce(1).write.mode("append").parquet(deliveries)
+    upsert_batches(spark, deliveries, rows.schema, table, str(tmp_path / "checkpoint"), max_files_per_trigger=1, compact_every=2)
+    stored = spark.read.parquet(table)
+    assert {r.batch for r in stored.where("whole = 1").collect()} == {1, 3}
+    assert sorted(map(tuple, current_table(spark, table).collect())) == [(1, 5), (2, 4), (3, 1)]
+
+
+def test_streamed_predictions_equal_the_batch_whatever_arrives_first(spark, sf001, tmp_path):
+    for name in ("model_trees", "model_features", "outcome_classes"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    lines, out = spark.read.parquet(f"{sf001}/upload_lines.parquet"), str(tmp_path / "state")
+    late = "line_no = 1 and upload_id % 2 = 0 or line_no % 3 = 0"
+    table = str(tmp_path / "upload_lines.parquet")
+    lines.where(f"not ({late})").coalesce(1).write.parquet(table)
+    streams.stream_prediction_summary(spark, str(tmp_path), out_dir=out)
+    lines.where(late).coalesce(1).write.mode("append").parquet(table)
+    got = streams.stream_prediction_summary(spark, str(tmp_path), out_dir=out)
+    want = uploads.score_uploads_batch(spark, sf001).groupBy("PredictedOutcome").agg(
+        F.count("*"), F.count_if("DropoutRiskFlag"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_feature_defaults_examples(spark):
     from cohortlens.operators.profile import category_modes, exact_medians
 
