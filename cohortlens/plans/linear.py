@@ -50,6 +50,7 @@ def logistic_fit(spark: SparkSession, data_dir: str, C: float = 1.0) -> DataFram
     scaled = linear.standard_scale(df, FEATURES, keep=["label"])
     weighted = linear.with_balanced_weight(scaled, "label")
     model = linear.logistic_fit(weighted, FEATURES, "label", "weight", C=C)
+    df.unpersist()
     return _coefficients(spark, model, FEATURES)
 
 
@@ -69,6 +70,8 @@ def train_evaluate_logistic(spark: SparkSession, data_dir: str, test_size: float
     model = linear.logistic_fit(weighted, FEATURES, "label", "weight")
     scored = linear.logistic_predict(linear.standard_scale(test, FEATURES, stats, keep=[TARGET]), model, FEATURES)
     pred = scored.withColumn("predicted", label_decode(F.col("prediction"), CLASS_NAMES))
-    conf = metrics.confusion_counts(pred, TARGET, "predicted", CLASS_NAMES).persist()
-    conf.write.mode("overwrite").parquet(f"{out_dir}/confusion_matrix")
+    metrics.confusion_counts(pred, TARGET, "predicted", CLASS_NAMES).write.mode("overwrite").parquet(
+        f"{out_dir}/confusion_matrix")
+    split.unpersist()
+    conf = spark.read.parquet(f"{out_dir}/confusion_matrix")
     return metrics.report_with_averages(conf, CLASS_NAMES, accuracy_row=False)
