@@ -70,13 +70,18 @@ def balance(documents: DataFrame, targets: dict[str, float], most: float = 2.0,
     overlap, as sources and languages do; if no rates meet all targets, the
     last step's compromise is returned. The driver solves one equation per
     constraint, so targets is a configuration, not data.
+
+    Where all documents of a constraint are at the cap, the dual has no
+    curvature and no Newton step leads back. So a step is halved while it takes
+    a constraint there that wants less, or overshoots as far as it fell short.
     """
     cells = saved(documents.groupBy("constraints").agg(F.sum("size").alias("size")))
     names = list(targets)
     at = {name: i for i, name in enumerate(names)}
     want = np.array([targets[name] for name in names])
     scale = max(want.max(initial=0), 1.0)
-    multipliers = np.zeros(len(names))
+    multipliers = np.full(len(names), 0.0 if most > 1 else math.log(most) - 1)
+    step, slope = np.zeros(len(names)), 0.0
     for _ in range(steps):
         rated = cells.withColumn("rate", _rate(dict(zip(names, multipliers.tolist(), strict=True)), most))
         taken = F.col("size") * F.col("rate")
@@ -90,8 +95,13 @@ def balance(documents: DataFrame, targets: dict[str, float], most: float = 2.0,
                     got[at[row.a]] = row.taken
         if np.abs(got - want).max(initial=0) <= tolerance * scale:
             break
-        step = np.linalg.lstsq(curve, want - got, rcond=1e-12)[0]
-        multipliers += np.clip(step, -2, 2)
+        if step.any() and (step @ (got - want) > slope or ((got > want) & (np.diag(curve) == 0)).any()):
+            step, slope = step / 2, slope / 2
+            multipliers -= step
+            continue
+        step = np.clip(np.linalg.lstsq(curve, want - got, rcond=1e-12)[0], -2, 2)
+        slope = step @ (want - got)
+        multipliers += step
     return dict(zip(names, multipliers.tolist(), strict=True))
 
 

@@ -134,6 +134,13 @@ def test_mix_reaches_overlapping_constraints(spark):
     assert taken == {"a": pytest.approx(40), "b": pytest.approx(60), "x": pytest.approx(45)}
 
 
+@pytest.mark.parametrize(("most", "targets"), [(2, {"a": 180.0, "b": 199.9, "c": 200.0, "d": 30.0}), (1, {"a": 50.0, "b": 99.0})])
+def test_mix_reaches_targets_just_below_the_cap(spark, most, targets):
+    cells = spark.createDataFrame([([name], 100) for name in targets], "constraints array<string>, size long")
+    rates = {name: min(np.exp(m), most) for name, m in mixing.balance(cells, targets, most).items()}
+    assert {name: 100 * rate for name, rate in rates.items()} == pytest.approx(targets)
+
+
 def test_mixed_documents_are_those_of_the_report(docs):
     report = mixing.mixing_report(docs).collect()
     assert len(report) == docs.count() and all(0 <= r.taken <= 2 * r.size for r in report)
