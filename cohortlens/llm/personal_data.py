@@ -27,6 +27,8 @@ FORMATS = {
 FOUND = "found"
 #: Six characters or more, four of them digits.
 IDENTIFIER = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){4})\S{6,}+"
+#: The two words before the one that a match begins in.
+TWO_WORDS = r"(?<!\S)(\S++\s++\S++)\s++\S*+$"
 AT_MOST_255 = r"^(0*(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})(\.|$)){4}$"
 
 
@@ -41,25 +43,28 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def matches(text: str, pattern: str) -> Column:
-    """Leftmost non-overlapping matches as (start, end, value, before), in code points; before is the text since the last match."""
+    """Leftmost non-overlapping matches as (start, end, value, before), in code points; before is up to 100 of them."""
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
     nothing = F.expr("cast(array() as array<struct<start:int,end:int,value:string,before:string>>)")
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["before"])
         end = start + F.length(F.coalesce(part["value"], F.lit("")))
-        match = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), F.right(part["before"], F.lit(100)).alias("before"))
-        return F.struct(end.alias("at"), F.when(part["value"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(match))).alias("found"))
+        before = F.right(F.concat(state["tail"], part["before"]), F.lit(100))
+        tail = F.right(F.concat(before, F.coalesce(part["value"], F.lit(""))), F.lit(100))
+        match = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), before.alias("before"))
+        return F.struct(end.alias("at"), tail.alias("tail"), F.when(part["value"].isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(match))).alias("found"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("found")), add, lambda state: state["found"])
+    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), nothing.alias("found")), add, lambda state: state["found"])
     return F.when(F.col(text).rlike(pattern), found).otherwise(nothing)
 
 
 def spans_of_kind(text: str, rank: int, kind: str, pattern: str) -> Column:
-    """The matches of one format that pass its checks, as (start, rank, end, kind)."""
+    """The matches of one format that pass its checks, as (start, rank, end, kind, value, before)."""
     valid = F.filter(matches(text, pattern), lambda match: _valid(kind, match["value"]))
     return F.transform(valid, lambda match: F.struct(
-        match["start"].alias("start"), F.lit(rank).alias("rank"), match["end"].alias("end"), F.lit(kind).alias("kind")))
+        match["start"].alias("start"), F.lit(rank).alias("rank"), match["end"].alias("end"), F.lit(kind).alias("kind"), match["value"].alias("value"),
+        match["before"].alias("before")))
 
 
 def format_spans(text: str) -> Column:
@@ -102,14 +107,21 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
                              F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).select(
-        "row", "doc_id", format_spans("text").alias("base"), matches("text", IDENTIFIER).alias("identifiers")))
-    overlaps = F.exists("base", lambda span: (span["start"] < F.col("own.end")) & (span["end"] > F.col("own.start")))
-    candidates = rows.select("row", "base", F.explode("identifiers").alias("own")).select(
-        "row", "own.start", "own.end", "own.value", overlaps.alias("seed"),
-        F.lower(F.regexp_extract("own.before", r"(\S+\s+\S+)\s+$", 1)).alias("pattern")).where("pattern != ''")
-    found = candidates.where(~F.col("seed")).join(trusted_patterns(candidates), "pattern").groupBy("row").agg(F.collect_list(F.struct(
+        "row", "doc_id", format_spans("text").alias("seen"), matches("text", IDENTIFIER).alias("identifiers")))
+
+    def announced(own: Column, seed: bool) -> DataFrame:
+        return rows.select("row", F.explode(own).alias("own")).select(
+            "row", "own.start", "own.end", "own.value", F.lit(seed).alias("seed"),
+            F.lower(F.regexp_extract("own.before", TWO_WORDS, 1)).alias("pattern")).where("pattern != ''")
+
+    # A number can be a phone and a card at once, but is one seed.
+    seeds = announced(F.filter("seen", lambda span, i: (i == 0) | (F.get("seen", i - 1)["end"] <= span["start"])), True)
+    unseen = announced(F.filter("identifiers", lambda own: ~F.exists(
+        "seen", lambda span: (span["start"] < own["end"]) & (span["end"] > own["start"]))), False)
+    found = unseen.join(trusted_patterns(seeds.union(unseen)), "pattern").groupBy("row").agg(F.collect_list(F.struct(
         "start", F.lit(len(FORMATS)).alias("rank"), "end", F.lit(FOUND).alias("kind"))).alias("found"))
-    return rows.join(found, "row", "left").select("doc_id", "base", F.when(F.col("found").isNull(), F.col("base")).otherwise(
+    base = F.transform("seen", lambda span: F.struct(*(span[name].alias(name) for name in ("start", "rank", "end", "kind"))))
+    return rows.join(found, "row", "left").select("doc_id", base.alias("base"), "found").select("doc_id", "base", F.when(F.col("found").isNull(), F.col("base")).otherwise(
         F.array_sort(F.concat("base", "found"))).alias("spans"))
 
 

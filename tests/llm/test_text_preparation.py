@@ -166,6 +166,16 @@ def test_formats_match_python_and_trusted_words_announce_more(spark):
     assert rows[13].spans == "found:14:24" and rows[14].spans == ""
 
 
+def test_identifiers_of_every_format_make_their_words_trusted(spark):
+    # Made-up identifiers; the card numbers are well-known ones for testing.
+    cards = ["4111 1111 1111 1111", "4012 8888 8888 1881", "5555 5555 5555 4444", "5105 1051 0510 5100", "6011 1111 1111 1117", "6011 0009 9013 9424"]
+    texts = [*(f"please mail member {name}@example.org now" for name in "abcdef"), *(f"on my mobile (+1 (803) 555-535{i}) please" for i in range(6)),
+             *(f"from 2024 visa {card} today" for card in cards), "please mail member QX-4471-B now", "on my mobile 0803/5553 please", "from 2024 visa 99-1234-X today",
+             "and +1 (803) AB-1234 too"]
+    found = personal_data.report_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.spans for r in found.where("doc_id >= 18").collect()} == {18: "found:19:28", 19: "found:13:22", 20: "found:15:24", 21: ""}
+
+
 def test_fingerprints_follow_edits(docs):
     rows = sorted(((r.doc_id, r.text or "") for r in docs.where("doc_id is not null").collect()), reverse=True)
     got = {r.doc_id: r for r in sketches.fingerprint_documents(docs.where("doc_id is not null")).collect()}
