@@ -1,11 +1,11 @@
-"""Removal of passages of several lines that many documents repeat.
-
-Documents are cut into chunks of lines at places their content chooses: a
-rolling hash covers each line and the one before, and a chunk ends where that
-hash is higher than before and after. Lines added above a passage therefore
-don't move the cuts inside it, and every chunk has at least two lines. Of equal
-chunks anywhere, the first stays: that of the smallest doc_id, then the
-highest up. Equal hashes only nominate chunks; their bytes decide.
+"""Removal of passages of several lines that an earlier document holds.
+
+A passage of two or more lines stands elsewhere exactly if each two
+neighbouring lines of it do. So every such pair of lines is looked up among all
+others, and both its lines go unless it is the first of its kind: that of the
+smallest doc_id, then the highest up. Blank lines between two others belong to
+the pair and don't count as lines. As a line only goes if an equal one stands
+earlier, the first of equal lines always stays. Pairs are compared by SHA-256.
 """
 
 from __future__ import annotations
@@ -16,40 +16,39 @@ from pyspark.sql import functions as F
 from cohortlens.llm.storage import saved
 
 
-def with_chunks(df: DataFrame) -> DataFrame:
-    """df with its text's chunks in order; joined by line ends they are the text again.
+def with_pairs(df: DataFrame, text: str) -> DataFrame:
+    """df with the lines of text and their pairs, as (start, end, digest); end is the place of the second line.
 
     Each step is a column of its own that later ones read several times, so
     Spark computes it once per row and not once per line.
     """
-    rolling = F.zip_with(F.transform("lines", lambda line: F.xxhash64(line)), F.transform(
-        F.slice(F.concat(F.array(F.lit("")), "lines"), 1, F.size("lines")), lambda line: F.xxhash64(line)), lambda own, above: F.xxhash64(above, own))
-    ends = F.filter(F.transform("rolling", lambda own, i: F.when(
-        (i > 0) & (i < F.size("lines") - 2) & (own > F.get("rolling", i - 1)) & (own > F.get("rolling", i + 1)), i + 1)), lambda end: end.isNotNull())
-    chunks = F.zip_with(F.concat(F.array(F.lit(0)), "ends"), F.concat("ends", F.array(F.size("lines"))), lambda start, end: F.array_join(
-        F.slice("lines", start + 1, end - start), "\n"))
-    return df.withColumn("lines", F.split("text", "\n", -1)).withColumn("rolling", rolling).withColumn("ends", ends).withColumn(
-        "chunks", chunks).drop("lines", "rolling", "ends")
+    filled = F.filter(F.transform("lines", lambda line, i: F.when(line.rlike(r"\S"), i)), lambda i: i.isNotNull())
+    pairs = F.transform(F.slice("filled", 2, F.size("filled")), lambda end, i: F.struct(
+        F.get("filled", i).alias("start"), end.alias("end"), F.sha2(F.array_join(
+            F.slice("lines", F.get("filled", i) + 1, end - F.get("filled", i) + 1), "\n").cast("binary"), 256).alias("digest")))
+    return df.withColumn("lines", F.split(text, "\n", -1)).withColumn("filled", filled).withColumn("pairs", pairs).drop("filled")
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """docs with the same columns and rows, its texts without chunks that stand earlier.
+    """docs with the same columns and rows, its texts without passages of several lines that stand earlier.
 
     Single lines are never removed, nor are null and empty texts changed. Rows
     that share a doc_id are one document here, and rows without one come last.
     A document may lose its whole text, which is then empty.
     """
-    rows = with_chunks(docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # The outer form: for an inner one Spark would filter on a copy of every expression above.
-    chunks = rows.select("doc_id", F.posexplode_outer("chunks").alias("place", "chunk")).where(F.col("chunk").contains("\n"))
-    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "place")
-    hashed = chunks.select(F.xxhash64("chunk").alias("hash"), order.alias("at"), "chunk")
-    repeated = saved(hashed.groupBy("hash").agg(F.count("*").alias("times"), F.min(F.struct("at", "chunk")).alias("first")).where("times > 1"))
-    later = hashed.select("hash", "at").join(repeated, "hash").where("at != first.at")
-    extra = later.groupBy(F.col("at.doc_id").alias("owner")).agg(
-        F.collect_set(F.concat_ws(":", "at.place", "first.chunk")).alias("extra"))
-    numbered = F.transform("chunks", lambda chunk, i: F.concat_ws(":", i, chunk))
-    kept = F.transform(F.array_except(numbered, F.col("extra")), lambda chunk: F.substring(chunk, F.instr(chunk, F.lit(":")) + 1, F.length(chunk)))
-    text = F.when(F.col("extra").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    pairs = with_pairs(rows.select("doc_id", "text"), "text").select("doc_id", F.explode_outer("pairs").alias("pair")).where("pair is not null")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "pair.start", "pair.end")
+    placed = pairs.select("pair.digest", order.alias("at"))
+    repeated = saved(placed.groupBy("digest").agg(F.count("*").alias("times"), F.min("at").alias("first")).where("times > 1"))
+    extra = placed.join(repeated, "digest").where("at != first").groupBy(F.col("at.doc_id").alias("owner")).agg(
+        F.collect_set(F.concat_ws(":", "at.start", "at.end", "digest")).alias("extra"))
     joined = rows.join(extra, F.col("doc_id").eqNullSafe(F.col("owner")), "left")
-    return joined.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    found = F.array_intersect(F.transform("pairs", lambda pair: F.concat_ws(":", pair["start"], pair["end"], pair["digest"])), "extra")
+    gone = F.flatten(F.transform(found, lambda pair: F.sequence(
+        F.split_part(pair, F.lit(":"), F.lit(1)).cast("int"), F.split_part(pair, F.lit(":"), F.lit(2)).cast("int"))))
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone), lambda i: F.get("lines", i))
+    text = F.when(F.col("extra").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    cut = with_pairs(joined.withColumn("repeating", F.when(F.col("extra").isNotNull(), F.col("text"))), "repeating")
+    return cut.select(F.col("row").withField("text", text).alias("row")).select("row.*")

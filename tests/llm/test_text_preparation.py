@@ -151,11 +151,28 @@ def test_mixed_documents_are_those_of_the_report(docs):
 
 def test_repeated_chunks_go_and_the_first_stays(docs):
     got = {row.doc_id: row.text for row in line_chunks.drop_repeated_chunks(docs).collect()}
-    first, second = "\n".join(words(6, i) for i in range(20)), got[37]
-    assert got[34] == first and len(second) < len(first) / 3 and second.startswith("a\n")
+    assert got[34] == "\n".join(words(6, i) for i in range(20)) and got[37] == "a"
     assert got[22] is None and got[19] == "" and got[4] == words(60, 1)  # single lines stay
 
 
+def test_every_repeated_passage_goes_however_short(spark):
+    rng = np.random.default_rng(0)
+    texts = ["own 1\nshared a\nshared b\nown 2", "own 3\nshared a\nshared b\nown 4", "own 5\n\nshared a\n\nown 6", "own 7\n\nshared a\n\nown 8",
+             *("\n".join(rng.choice(["", " ", *map(str, range(12))], rng.integers(1, 30))) for _ in range(60))]
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        for start, end in zip(filled, filled[1:], strict=False):
+            pair = tuple(lines[start:end + 1])
+            gone |= {*range(start, end + 1)} if pair in seen else set()
+            seen.add(pair)
+        expected[doc_id] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+    assert expected[1] == "own 3\nown 4" and expected[3] == texts[3]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(table).collect()} == expected
+
+
 def test_formats_match_python_and_trusted_words_announce_more(spark):
     # Made-up identifiers.
     texts = ["a@b.c_d@e.f x@y 1.2.3.4.5.6.7.8 300.1.1.1", "é😀 4111 1111 1111 1111 +1 (803) 555-5351.", "1" * 3000, None, "",
