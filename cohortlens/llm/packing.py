@@ -134,6 +134,6 @@ def pack(pieces: DataFrame, capacity: int = 1024, open_sequences: int = 4096) ->
     return pieces.repartition(tasks).mapInArrow(each, schema)
 
 
-def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None) -> DataFrame:
-    """Every document's pieces, packed into sequences of at most capacity tokens."""
-    return pack(token_pieces(docs, capacity, tokenizer=tokenizer), capacity)
+def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Every document's pieces, with their token ids if asked for, packed into sequences of at most capacity tokens."""
+    return pack(token_pieces(docs, capacity, tokenizer=tokenizer, with_ids=with_ids), capacity)

@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The place of every piece of a document in sequences of 1024 tokens."""
-    return packing.pack_documents(docs)
+    """The token ids of every piece of a document and their place in sequences of 1024 tokens."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [

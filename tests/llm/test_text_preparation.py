@@ -3,12 +3,14 @@
 import hashlib
 import os
 import re
+import zlib
 
 import numpy as np
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cohortlens.llm import (language, line_chunks, mixing, packing, personal_data, pivot_index, simhash, sketches,
                             substrings, toxicity)
 
@@ -114,6 +116,11 @@ def test_pieces_are_the_tokenizers_ids_and_sequences_gapless(docs):
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 1024
 
 
+def test_the_pipeline_packs_token_ids(spark, docs):
+    packed = corpus_pipeline.pack_sequences(spark, docs.where("doc_id < 10"), "").collect()
+    assert packed and all(len(p.ids) == p.length and zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32 for p in packed)
+
+
 def test_open_sequences_stay_few_and_the_fullest_closes():
     places = packing.OpenSequences(10, 2)
     assert [places.place(n) for n in (6, 7, 8, 3, 4)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
