@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import language, line_chunks, mixing, packing, personal_data, pivot_index, simhash, sketches, substrings, toxicity
+from cohortlens.llm import (contamination, language, line_chunks, mixing, packing, personal_data, pivot_index, simhash, sketches,
+                            substrings, toxicity)
 from cohortlens.sources.tables import read_table
 
 
@@ -64,3 +65,11 @@ def remove_repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document."""
     return personal_data.report_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document stand in passages of the benchmark, and in which items."""
+    found = contamination.find_passages(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    hit = F.aggregate("passages", F.lit(0).cast("long"), lambda total, own: total + own["end"] - own["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.size("passages") > 0).alias("contaminated"))
