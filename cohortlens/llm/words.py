@@ -58,6 +58,17 @@ def find_words(texts: pa.Array, separators: np.ndarray = SPACES, fold: np.ndarra
     return Words(data, start, end, np.searchsorted(start, begins))
 
 
+def join_words(words: Words, kept: np.ndarray) -> list[str]:
+    """Each text's kept words, as read from data, joined by single spaces."""
+    edge = np.zeros(len(words.data) + 1, np.int8)
+    edge[words.start[kept]] += 1
+    edge[words.end[kept] + 1] -= 1
+    data = np.where(SPACES[words.data], np.uint8(0x20), words.data)
+    left = data[np.cumsum(edge[:-1], dtype=np.int8) > 0].tobytes()
+    ends = np.append(0, np.cumsum((words.end - words.start + 1) * kept))[words.first]
+    return [left[a:max(a, b - 1)].decode() for a, b in zip(ends, ends[1:], strict=False)]
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the whole 64-bit hash."""
     h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
