@@ -167,6 +167,8 @@ def find_runs(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     sequence = np.concatenate([part for i, text in enumerate(texts) for part in (text, [2**30 + i])] or [np.zeros(0, np.int64)]).astype(np.int64)
     point, period = _candidates(sequence, longest)
     owner = np.searchsorted(begin, point, side="right") - 1
+    inside = point + period < (begin + size)[owner]
+    point, period, owner = point[inside], period[inside], owner[inside]
 
     # The lookup is built for the texts that need it.
     asked = np.unique(owner)

@@ -32,13 +32,18 @@ def test_runs_match_a_plain_search():
             if len(text) > 8:
                 start, period = rng.integers(0, len(text)), rng.integers(1, 9)
                 text[start:] = np.resize(text[start:start + period], len(text) - start)
-            texts.append(text)
+            texts += [text] * rng.integers(1, 3)
         found = [[] for _ in texts]
         for i, *run in zip(*periodic_runs.find_runs(texts), strict=True):
             found[i].append(tuple(map(int, run)))
         assert found == [plain_runs(text.tolist()) for text in texts]
 
 
+def test_copies_of_long_texts_do_not_match_each_other():
+    copies = [np.arange(2000)] * 3 + [np.arange(10)]
+    assert [x.tolist() for x in periodic_runs.find_runs([*copies, np.zeros(8, int)])] == [[4], [0], [8], [1]]
+
+
 def test_long_repeats_are_found_through_the_lookup(monkeypatch):
     monkeypatch.setattr(periodic_runs, "AT_ONCE", 100)
     text = np.arange(20_000)
