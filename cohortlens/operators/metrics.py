@@ -1,86 +1,91 @@
 """Classification metrics from (actual, predicted) class columns.
 
 Everything is derived from the confusion counts, a table of at most
-classes x classes rows, so the data is aggregated exactly once.
+classes x classes rows: one aggregate turns them into a single row of sums, and
+every share and average is an expression over that row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _div(a, b):
+def _div(a: Column, b: Column) -> Column:
     """a / b, or 0 when b is 0."""
     return F.when(b == 0, F.lit(0.0)).otherwise(a.cast("double") / b)
 
 
+def _total(condition: Column) -> Column:
+    """The records of the confusion counts that meet a condition."""
+    return F.coalesce(F.sum(F.when(condition, F.col("records"))), F.lit(0)).cast("bigint")
+
+
 def confusion_counts(df: DataFrame, actual: str, predicted: str, classes: list[str]) -> DataFrame:
     """Every (actual, predicted) pair of class names with its row count,
-    zero counts included. The pair grid is built from the class list, and
-    the counts are aggregated before the (tiny) join."""
-    spark: SparkSession = df.sparkSession
-    grid = spark.createDataFrame([(a, p) for a in classes for p in classes], "actual string, predicted string")
+    zero counts included."""
     counts = df.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
         F.count(F.lit(1)).alias("records"))
-    return (grid.join(F.broadcast(counts), ["actual", "predicted"], "left")
-            .select("actual", "predicted", F.coalesce("records", F.lit(0)).cast("bigint").alias("records")))
+    cells = [F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"),
+                      _total((F.col("actual") == a) & (F.col("predicted") == p)).alias("records"))
+             for a in classes for p in classes]
+    return counts.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
+
+
+def _scores(confusion: DataFrame, classes: list[str]) -> DataFrame:
+    """One row: ``classes``, an array of (idx, label, precision, recall, f1, support), ``accuracy`` and ``records``."""
+    hits = (F.col("actual") == F.col("predicted"))
+    sums = confusion.agg(_total(hits).alias("correct"), _total(F.lit(True)).alias("records"), *(
+        total for i, k in enumerate(classes) for total in (
+            _total(hits & (F.col("actual") == k)).alias(f"hits_{i}"), _total(F.col("actual") == k).alias(f"support_{i}"),
+            _total(F.col("predicted") == k).alias(f"predicted_{i}"))))
+    shares = sums.select("*", *(
+        share for i in range(len(classes)) for share in (
+            _div(F.col(f"hits_{i}"), F.col(f"predicted_{i}")).alias(f"precision_{i}"),
+            _div(F.col(f"hits_{i}"), F.col(f"support_{i}")).alias(f"recall_{i}"))))
+
+    def of_class(i: int, label: str) -> Column:
+        precision, recall = F.col(f"precision_{i}"), F.col(f"recall_{i}")
+        return F.struct(F.lit(i).alias("idx"), F.lit(label).alias("label"), precision.alias("precision"), recall.alias("recall"),
+                        _div(2 * precision * recall, precision + recall).alias("f1"), F.col(f"support_{i}").alias("support"))
+
+    return shares.select(F.array(*(of_class(i, k) for i, k in enumerate(classes))).alias("classes"),
+                         _div(F.col("correct"), F.col("records")).alias("accuracy"), "records")
+
+
+def _averages(n_classes: int) -> dict[str, Column]:
+    """Macro and support-weighted averages over the ``classes`` of a row of scores."""
+    own = [F.col("classes")[i] for i in range(n_classes)]
+    out = {f"macro_{name}": sum((c[name] for c in own), F.lit(0.0)) / n_classes for name in ("precision", "recall", "f1")}
+    return out | {f"weighted_{name}": _div(sum((c[name] * c["support"] for c in own), F.lit(0.0)), F.col("records"))
+                  for name in ("precision", "recall", "f1")}
 
 
 def classification_report(confusion: DataFrame, classes: list[str]) -> DataFrame:
     """Per class: precision, recall, F1 (each 0 on a zero denominator) and support."""
-    c = confusion
-    tp = c.where(F.col("actual") == F.col("predicted")).select(F.col("actual").alias("label"), F.col("records").alias("tp"))
-    act = c.groupBy(F.col("actual").alias("label")).agg(F.sum("records").alias("support"))
-    pred = c.groupBy(F.col("predicted").alias("label")).agg(F.sum("records").alias("predicted_n"))
-    order = c.sparkSession.createDataFrame([(i, k) for i, k in enumerate(classes)], "idx int, label string")
-    j = order.join(tp, "label", "left").join(act, "label", "left").join(pred, "label", "left").fillna(0)
-    p = _div(F.col("tp"), F.col("predicted_n"))
-    r = _div(F.col("tp"), F.col("support"))
-    rep = j.select("idx", "label", p.alias("precision"), r.alias("recall"), F.col("support").cast("bigint"))
-    f1 = F.when((F.col("precision") + F.col("recall")) == 0, F.lit(0.0)).otherwise(
-        2 * F.col("precision") * F.col("recall") / (F.col("precision") + F.col("recall")))
-    return rep.select("idx", "label", "precision", "recall", f1.alias("f1"), "support")
+    return _scores(confusion, classes).select(F.inline("classes"))
 
 
 def classification_summary(confusion: DataFrame, classes: list[str]) -> DataFrame:
     """One row: accuracy, macro and support-weighted precision/recall/F1, records."""
-    rep = classification_report(confusion, classes)
-    correct = confusion.where(F.col("actual") == F.col("predicted")).agg(F.sum("records").alias("correct"))
-    n = F.sum("support")
-    agg = rep.agg(
-        F.avg("precision").alias("macro_precision"), F.avg("recall").alias("macro_recall"),
-        F.avg("f1").alias("macro_f1"),
-        _div(F.sum(F.col("precision") * F.col("support")), n).alias("weighted_precision"),
-        _div(F.sum(F.col("recall") * F.col("support")), n).alias("weighted_recall"),
-        _div(F.sum(F.col("f1") * F.col("support")), n).alias("weighted_f1"),
-        n.cast("bigint").alias("records"))
-    return agg.join(correct).select(
-        _div(F.coalesce(F.col("correct"), F.lit(0)), F.col("records")).alias("accuracy"),
-        "macro_precision", "macro_recall", "macro_f1", "weighted_precision", "weighted_recall", "weighted_f1",
-        "records")
+    averages = (value.alias(name) for name, value in _averages(len(classes)).items())
+    return _scores(confusion, classes).select("accuracy", *averages, "records")
 
 
 def report_with_averages(confusion: DataFrame, classes: list[str], accuracy_row: bool = True) -> DataFrame:
     """Per-class rows, then optionally 'accuracy' (F1 = accuracy, support =
     all rows), then 'macro avg' and 'weighted avg' (support = all rows)."""
-    rep = classification_report(confusion, classes).select("idx", "label", "precision", "recall", "f1", "support")
-    s = classification_summary(confusion, classes)
-    rows = [rep]
-    if accuracy_row:
-        rows.append(s.select(F.lit(len(classes)).alias("idx"), F.lit("accuracy").alias("label"),
-                             F.lit(None).cast("double").alias("precision"), F.lit(None).cast("double").alias("recall"),
-                             F.col("accuracy").alias("f1"), F.col("records").alias("support")))
-    rows.append(s.select(F.lit(len(classes) + 1).alias("idx"), F.lit("macro avg").alias("label"),
-                         F.col("macro_precision").alias("precision"), F.col("macro_recall").alias("recall"),
-                         F.col("macro_f1").alias("f1"), F.col("records").alias("support")))
-    rows.append(s.select(F.lit(len(classes) + 2).alias("idx"), F.lit("weighted avg").alias("label"),
-                         F.col("weighted_precision").alias("precision"), F.col("weighted_recall").alias("recall"),
-                         F.col("weighted_f1").alias("f1"), F.col("records").alias("support")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.orderBy("idx").drop("idx")
+    average, k = _averages(len(classes)), len(classes)
+
+    def row(idx: int, label: str, precision: Column, recall: Column, f1: Column) -> Column:
+        return F.struct(F.lit(idx).alias("idx"), F.lit(label).alias("label"), precision.alias("precision"), recall.alias("recall"),
+                        f1.alias("f1"), F.col("records").alias("support"))
+
+    nothing = F.lit(None).cast("double")
+    extra = [row(k, "accuracy", nothing, nothing, F.col("accuracy"))] * accuracy_row
+    extra += [row(k + 1 + i, f"{kind} avg", *(average[f"{kind}_{name}"] for name in ("precision", "recall", "f1")))
+              for i, kind in enumerate(("macro", "weighted"))]
+    return _scores(confusion, classes).select(F.inline(F.concat("classes", F.array(*extra)))).drop("idx")
 
 
 def log_loss(df: DataFrame, label_index: str, probs: str, eps: float = 1e-15) -> DataFrame:

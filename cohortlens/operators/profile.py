@@ -7,7 +7,7 @@ columns and the shuffle carries at most one row per distinct value per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -105,19 +105,21 @@ def double_values(df: DataFrame, features: list[str]) -> DataFrame:
 def distinct_counts(spark: SparkSession, df: DataFrame, features: list[str]) -> DataFrame:
     """Exact number of distinct non-null, non-NaN values per feature.
 
-    Integer and floating columns are unpivoted separately so that large
-    integers are compared exactly. Two grouping steps, no single-task set.
+    Integers and doubles have columns of their own, so that large integers are
+    compared exactly in a single scan. Two grouping steps, no single-task set.
     """
     dtypes = dict(df.dtypes)
-    cat = feature_catalog(spark, df, features)
-    ints = integer_value_counts(df, features).groupBy("feature").agg(F.count(F.lit(1)).alias("distinct"))
-    dbl = [f for f in features if dtypes[f] not in ("bigint", "int", "smallint", "tinyint")]
-    parts = [ints]
-    if dbl:
-        parts.append(double_values(df, dbl).groupBy("feature", "value").agg(F.lit(1).alias("one"))
-                     .groupBy("feature").agg(F.count(F.lit(1)).alias("distinct")))
-    counts = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return (cat.join(F.broadcast(counts), "feature", "left")
+
+    def cell(feature: str) -> Column:
+        whole = dtypes[feature] in ("bigint", "int", "smallint", "tinyint")
+        nothing = F.lit(None)
+        return F.struct(F.lit(feature).alias("feature"), (col(feature) if whole else nothing).cast("bigint").alias("whole"),
+                        nan_to_null((nothing if whole else col(feature)).cast("double")).alias("real"))
+
+    cells = df.select(F.explode(F.array(*map(cell, features))).alias("x")).select("x.*")
+    values = cells.where("whole is not null or real is not null").groupBy("feature", "whole", "real").agg(F.lit(1).alias("one"))
+    counts = values.groupBy("feature").agg(F.count(F.lit(1)).alias("distinct"))
+    return (feature_catalog(spark, df, features).join(F.broadcast(counts), "feature", "left")
             .select("position", "feature", "dtype",
                     F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"))
             .orderBy("position"))
@@ -163,15 +165,25 @@ def category_modes(df: DataFrame, categoricals: list[str]) -> DataFrame:
             .select("feature", F.col("value").cast("double").alias("default_value")))
 
 
-def exact_medians(df: DataFrame, features: list[str]) -> DataFrame:
+def exact_medians(df: DataFrame, features: list[str], margin: float = 0.001) -> DataFrame:
     """Exact median (mean of the two middle values for an even count) of each
     feature's non-null, non-NaN values; NULL when it has none.
 
-    Values are counted first, so a value that most rows share is one entry,
-    and the median is read off the counts.
+    A sketch first finds the range of values whose ranks lie within ``margin``
+    of the middle. Values below it are only counted, those above it left out,
+    and the few inside are ranked by running counts, so that no task holds all
+    values of a feature. The sketch is ten times as accurate as ``margin``.
     """
-    counts = double_values(df, features).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
-    medians = counts.groupBy("feature").agg(F.percentile("value", 0.5, F.col("n")).alias("median"))
+    values = double_values(df, features)
+    ends = F.percentile_approx("value", F.array(F.lit(0.5 - margin), F.lit(0.5 + margin)), int(10 / margin))
+    ranges = values.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), ends.alias("ends"))
+    inside = F.when(F.col("value") >= F.col("ends")[0], F.col("value"))
+    counts = values.join(F.broadcast(ranges), "feature").where(F.col("value") <= F.col("ends")[1]).groupBy(
+        "feature", "n", inside.alias("value")).agg(F.count(F.lit(1)).alias("rows"))
+    upto = F.sum("rows").over(Window.partitionBy("feature").orderBy(F.col("value").asc_nulls_first()))
+    lower, upper = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    medians = counts.withColumn("upto", upto).groupBy("feature").agg(
+        ((F.min(F.when(F.col("upto") >= lower, F.col("value"))) + F.min(F.when(F.col("upto") >= upper, F.col("value")))) / 2).alias("median"))
     allf = df.sparkSession.createDataFrame([(f,) for f in features], "feature string")
     return allf.join(medians, "feature", "left")
 

@@ -42,4 +42,14 @@ def labelled_features(spark: SparkSession, data_dir: str, label: str | None = No
     return df
 
 
+def computed(result: DataFrame, cached: DataFrame) -> DataFrame:
+    """``result``, computed now so that what it was read from can be released.
+
+    Only for results bounded by the number of columns, such as statistics per feature.
+    """
+    rows = result.sparkSession.createDataFrame(result.collect(), result.schema)
+    cached.unpersist()
+    return rows
+
+
 FEATURES = FEATURE_COLUMNS

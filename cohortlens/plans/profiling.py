@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import profile as prof
 from cohortlens.operators.features import label_index
-from cohortlens.plans.common import FEATURES, delivered, labelled_features, scorable_features
+from cohortlens.plans.common import FEATURES, computed, delivered, labelled_features, scorable_features
 from cohortlens.schema import TARGET
 
 
@@ -74,7 +74,7 @@ def engineering_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.col("code").alias("value"))
     nulls = prof.null_total(eng).select(F.lit("nulls").alias("section"), F.lit("total").alias("item"),
                                         F.col("missing").alias("value"))
-    return shape.unionByName(codes).unionByName(nulls)
+    return computed(shape.unionByName(codes).unionByName(nulls), eng)
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def detect_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted allowed values of each categorical feature."""
     df = labelled_features(spark, data_dir).persist()
-    return prof.category_options(spark, df, FEATURES)
+    return computed(prof.category_options(spark, df, FEATURES), df)
 
 
 def feature_table(spark: SparkSession, df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
@@ -115,7 +115,7 @@ def feature_table(spark: SparkSession, df: DataFrame, features: list[str] = FEAT
 def feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical value per feature: mode of categoricals, exact median otherwise."""
     df = labelled_features(spark, data_dir).persist()
-    return feature_table(spark, df).select("position", "feature", "is_categorical", "default_value")
+    return computed(feature_table(spark, df).select("position", "feature", "is_categorical", "default_value"), df)
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +123,4 @@ def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     features of scorable records, with exact value counts."""
     df = scorable_features(spark, data_dir).persist()
     cats = set(prof.categorical_names(spark, df, FEATURES))
-    return prof.approx_medians(df, [f for f in FEATURES if f not in cats], accuracy=1000)
+    return computed(prof.approx_medians(df, [f for f in FEATURES if f not in cats], accuracy=1000), df)
