@@ -10,7 +10,7 @@ from cohortlens.operators.ensemble import TreeEnsemble
 from cohortlens.operators.features import engineer_features
 from cohortlens.plans.deployed import deployed_model
 from cohortlens.schema import ENGINEERED, RAW_SEMESTER_COUNTS, STORED_COLUMNS, clean_name
-from cohortlens.session import stable_output_dir
+from cohortlens.session import stable_output_dir, stored
 from cohortlens.sources import uploads as up
 from cohortlens.sources.tables import read_table
 
@@ -102,25 +102,21 @@ def _csv_field(c):
     return F.when(needs, F.concat(F.lit('"'), F.replace(s, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(s)
 
 
-def scored_csv_lines(spark: SparkSession, data_dir: str, threshold: float = 0.60) -> DataFrame:
+def scored_csv_lines(lines: DataFrame, model: TreeEnsemble, threshold: float = 0.60) -> DataFrame:
     """CSV text of each accepted upload's scored lines: a header with the
     cleaned input names and the five output columns, then every scored line
     in line order with its input fields (nulls empty) and the outputs."""
-    lines = _lines(spark, data_dir)
-    model = deployed_model(spark, data_dir)
-    fields = up.input_fields(lines)
-    scored = score_uploads_batch(spark, data_dir, threshold)
+    parsed = up.accepted_rows(lines, with_fields=True).select("upload_id", "line_no", "fields", *STORED_COLUMNS)
+    carried = ["upload_id", "line_no", "fields"]
+    scored = scoring.score_batch(engineer_features(parsed, keep_before=carried, strict_flags=False), model, threshold, keep=carried)
     outs = [scoring.OUTCOME] + [scoring.prob_column(c) for c in model.class_names] + [scoring.RISK_FLAG]
-    body = fields.join(scored, ["upload_id", "line_no"])
     null_tok = F.transform("fields", lambda v: F.when(v.isin(*up.NULL_TOKENS), F.lit("")).otherwise(v))
     flag = F.when(F.col(f"`{scoring.RISK_FLAG}`"), F.lit("True")).otherwise(F.lit("False"))
     out_vals = [F.col(scoring.OUTCOME)] + [F.col(f"`{c}`").cast("string") for c in outs[1:-1]] + [flag]
     text = F.array_join(F.concat(F.transform(null_tok, _csv_field), F.array(*[_csv_field(v) for v in out_vals])), ",")
-    data = body.select("upload_id", "line_no", text.alias("text"))
     # Output line numbers: rank by line_no within each upload, using running
     # offsets over line-number blocks so that no upload is ranked in one task.
-    block = (F.col("line_no") / 4096).cast("bigint")
-    tagged = data.withColumn("_b", block)
+    tagged = stored(scored.select("upload_id", "line_no", (F.col("line_no") / 4096).cast("bigint").alias("_b"), text.alias("text")), "scored_lines")
     per_block = tagged.groupBy("upload_id", "_b").agg(F.count(F.lit(1)).alias("_n"))
     w_off = Window.partitionBy("upload_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.withColumn("_off", F.coalesce(F.sum("_n").over(w_off), F.lit(0))).drop("_n")
@@ -137,9 +133,9 @@ def scored_csv_lines(spark: SparkSession, data_dir: str, threshold: float = 0.60
 
 def write_scored_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one UTF-8 CSV file per accepted upload (folder upload_id=<id>)
-    and return the lines written."""
+    and return the lines written. Each line is parsed and scored once."""
     out_dir = out_dir or stable_output_dir(spark, "write_scored_csv", data_dir)
-    lines = scored_csv_lines(spark, data_dir)
+    lines = stored(scored_csv_lines(_lines(spark, data_dir), deployed_model(spark, data_dir)), "scored_csv")
     (lines.repartition("upload_id").sortWithinPartitions("upload_id", "out_line_no")
      .select("upload_id", "text").write.mode("overwrite").partitionBy("upload_id").text(out_dir))
     return lines

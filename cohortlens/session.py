@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (skew splitting, partition
 # coalescing, runtime broadcast), UTC timestamps and Arrow transfer to Python.
@@ -57,6 +57,16 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh folder of ``job`` and read back.
+
+    Computed once and readable by every executor, without a cache to release.
+    """
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def stable_output_dir(spark: SparkSession, job: str, *parts: str) -> str:
     """A folder under the work folder that is the same on every run of
     ``job`` over the same inputs, so a rerun overwrites instead of adding."""

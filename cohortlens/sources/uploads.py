@@ -11,12 +11,12 @@ splits when one upload holds most of the lines.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import NULL_TOKENS, clean_name
 from cohortlens.schema import RAW_COLUMNS, RAW_SEMESTER_COUNTS, RAW_TARGET, stored_name, stored_type
+from cohortlens.session import stored
 
 # Candidate delimiters, in tie-breaking order.
 DELIMITERS: list[str] = [",", ";", "\t", "|"]
@@ -46,11 +46,15 @@ def detect_delimiter(line: Column) -> Column:
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
-    """Fields of a delimited line (quote-aware), still quoted as written."""
-    out = F.split(line, _split_regex(DELIMITERS[0]), -1)
+    """Fields of a delimited line, without their enclosing quotes.
+
+    Most lines hold no quote; they are cut at every delimiter, without a look ahead.
+    """
+    plain, quoted = (F.split(line, pattern(DELIMITERS[0]), -1) for pattern in (_JAVA_QUOTE.get, _split_regex))
     for d in DELIMITERS[1:]:
-        out = F.when(delimiter == d, F.split(line, _split_regex(d), -1)).otherwise(out)
-    return out
+        plain, quoted = (F.when(delimiter == d, F.split(line, pattern(d), -1)).otherwise(other)
+                         for pattern, other in ((_JAVA_QUOTE.get, plain), (_split_regex, quoted)))
+    return F.when(F.contains(line, F.lit('"')), F.transform(quoted, unquote)).otherwise(plain)
 
 
 def unquote(field: Column) -> Column:
@@ -72,7 +76,7 @@ def headers(lines: DataFrame) -> DataFrame:
     # A byte-order mark before a quoted name belongs inside its quotes.
     first = first.withColumn("line", F.regexp_replace("line", '^\ufeff"', '"\ufeff'))
     d = first.withColumn("delimiter", detect_delimiter(F.col("line")))
-    raw = F.transform(split_fields(F.col("line"), F.col("delimiter")), unquote)
+    raw = split_fields(F.col("line"), F.col("delimiter"))
     return d.select("upload_id", "file_name", "received_at", "delimiter", raw.alias("raw_names")).withColumn(
         "columns", F.transform("raw_names", clean_name))
 
@@ -117,25 +121,22 @@ def _judged_headers(lines: DataFrame) -> DataFrame:
 
 
 def _checked_lines(lines: DataFrame) -> DataFrame:
-    """Every data line of accepted uploads as typed columns, with ``_reason``
-    telling why it is rejected (NULL when it is not)."""
-    good = _judged_headers(lines).where("accepted").select("upload_id", "delimiter", "columns")
+    """Every data line of accepted uploads as typed columns, with ``columns``
+    and ``fields`` as the file has them, and ``_reason`` telling why the line
+    is rejected (NULL when it is not)."""
+    targets = [*RAW_COLUMNS, RAW_TARGET]
+    # Where each column stands is settled once per upload, so a line needs plain lookups only.
+    places = F.array(*(F.nullif(F.array_position("columns", F.lit(raw)), F.lit(0)).cast("int") - 1 for raw in targets))
+    good = _judged_headers(lines).where("accepted").select("upload_id", "delimiter", "columns", places.alias("_places"))
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("upload_id", "line_no", "line")
-    joined = data.join(good, "upload_id")
-    # Split, unquote and map missing tokens once per line; the columns are
-    # then plain lookups by header position.
-    fields = F.transform(split_fields(F.col("line"), F.col("delimiter")), lambda v: null_token(unquote(v)))
-    staged = joined.select("upload_id", "line_no", "columns", fields.alias("_f"))
-    staged = staged.select("upload_id", "line_no", "columns", "_f",
-                           F.map_from_arrays(F.slice("columns", 1, F.size("_f")),
-                                             F.slice("_f", 1, F.size("columns"))).alias("_kv"))
-    targets = list(RAW_COLUMNS) + [RAW_TARGET]
-    # Step 1: the text and the typed value of every column. Step 2 refers to
-    # them by name, so no lookup or cast is generated twice.
-    text = [F.try_element_at(F.col("_kv"), F.lit(raw)).alias(f"_s{i}") for i, raw in enumerate(targets)]
+    staged = data.join(good, "upload_id").select(
+        "upload_id", "line_no", "columns", "_places", split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
+    # Step 1: the text of every column. Step 2: its typed value. Later steps refer
+    # to them by name, so no lookup or cast is generated twice.
+    text = [null_token(F.get("fields", F.col("_places")[i])).alias(f"_s{i}") for i in range(len(targets))]
     typed = [F.when(F.col(f"_s{i}").rlike(NUMBER), F.col(f"_s{i}").try_cast(stored_type(stored_name(raw)))).alias(f"_t{i}")
              for i, raw in enumerate(targets[:-1])]
-    step1 = staged.select("upload_id", "line_no", (F.size("_f") == F.size("columns")).alias("_count_ok"),
+    step1 = staged.select("upload_id", "line_no", "columns", "fields", (F.size("fields") == F.size("columns")).alias("_count_ok"),
                           *text).select("*", *typed)
     bad = [F.when(F.col(f"_s{i}").isNotNull() & F.col(f"_t{i}").isNull(), F.lit(stored_name(raw)))
            for i, raw in enumerate(targets[:-1])]
@@ -144,41 +145,33 @@ def _checked_lines(lines: DataFrame) -> DataFrame:
         F.when(~F.col("_count_ok"), F.lit("field_count"))
         .otherwise(F.concat(F.lit("bad_value:"), F.coalesce(*bad))).alias("_reason"),
         *[F.col(f"_t{i}").alias(stored_name(raw)) for i, raw in enumerate(targets[:-1])],
-        F.col(f"_s{len(targets) - 1}").alias("target"))
+        F.col(f"_s{len(targets) - 1}").alias("target"), "columns", "fields")
     # A generator, because a filter on _reason would be pushed below a plain
     # projection and repeat every lookup and cast inside the predicate.
     return step1.select(F.inline(F.array(row)))
 
 
-def accepted_rows(lines: DataFrame) -> DataFrame:
+def accepted_rows(lines: DataFrame, with_fields: bool = False) -> DataFrame:
     """Typed rows of accepted uploads: upload_id, line_no, the 36 raw columns
     under their stored names, then target (NULL when the upload has no Target
-    column); extra columns are dropped."""
-    return _checked_lines(lines).where(F.col("_reason").isNull()).drop("_reason")
+    column); extra columns are dropped. With ``with_fields`` the cleaned header
+    and the line's fields as written follow, as ``columns`` and ``fields``."""
+    rows = _checked_lines(lines).where(F.col("_reason").isNull()).drop("_reason")
+    return rows if with_fields else rows.drop("columns", "fields")
 
 
 def parse(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """accepted_rows, plus (rejected uploads, rejected lines).
 
     A line is rejected when its field count differs from the header's or a
-    value does not parse as its column's type. The parsed lines are cached, as
-    both rows and rejected lines come from them.
+    value does not parse as its column's type. The parsed lines are stored in
+    the work folder, as both rows and rejected lines come from them.
     """
     rejected_uploads = _judged_headers(lines).where(~F.col("accepted")).select(
         "upload_id", F.when(F.size("missing") > 0, F.lit("missing_columns")).otherwise(F.lit("duplicate_names"))
         .alias("reason"), "missing")
-    checked = _checked_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = stored(_checked_lines(lines).drop("columns", "fields"), "parsed_lines")
     rows = checked.where(F.col("_reason").isNull()).drop("_reason")
     rejected_lines = checked.where(F.col("_reason").isNotNull()).select(
         "upload_id", "line_no", F.col("_reason").alias("reason"))
     return rows, rejected_uploads, rejected_lines
-
-
-def input_fields(lines: DataFrame) -> DataFrame:
-    """Data lines of accepted uploads whose field count matches the header:
-    upload_id, line_no, the cleaned header names and the unquoted fields."""
-    h = _judged_headers(lines).where("accepted").select("upload_id", "delimiter", "columns")
-    data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("upload_id", "line_no", "line")
-    f = split_fields(F.col("line"), F.col("delimiter"))
-    j = data.join(h, "upload_id").select("upload_id", "line_no", "columns", F.transform(f, unquote).alias("fields"))
-    return j.where(F.size("fields") == F.size("columns"))
