@@ -115,40 +115,38 @@ def required_columns(lines: DataFrame, required: list[str] = RAW_SEMESTER_COUNTS
 def _judged_headers(lines: DataFrame) -> DataFrame:
     """headers with the raw student columns each upload lacks and whether it
     is accepted (nothing lacking, no two names cleaning alike)."""
-    missing = _absent(RAW_COLUMNS, F.col("columns"))
+    found = headers(lines).withColumn("missing", _absent(RAW_COLUMNS, F.col("columns")))
     unique = F.size(F.array_distinct("columns")) == F.size("columns")
-    return headers(lines).select("*", missing.alias("missing"), ((F.size(missing) == 0) & unique).alias("accepted"))
+    # A generator, because a filter on accepted would be pushed down to the scan,
+    # where Spark evaluates its parts for every line and not only for headers.
+    return found.select(F.inline(F.array(F.struct(*found.columns, ((F.size("missing") == 0) & unique).alias("accepted")))))
 
 
 def _checked_lines(lines: DataFrame) -> DataFrame:
     """Every data line of accepted uploads as typed columns, with ``columns``
     and ``fields`` as the file has them, and ``_reason`` telling why the line
     is rejected (NULL when it is not)."""
-    targets = [*RAW_COLUMNS, RAW_TARGET]
+    names = [stored_name(raw) for raw in RAW_COLUMNS]
     # Where each column stands is settled once per upload, so a line needs plain lookups only.
-    places = F.array(*(F.nullif(F.array_position("columns", F.lit(raw)), F.lit(0)).cast("int") - 1 for raw in targets))
+    places = F.transform(F.lit([*RAW_COLUMNS, RAW_TARGET]), lambda raw: F.array_position("columns", raw).cast("int"))
     good = _judged_headers(lines).where("accepted").select("upload_id", "delimiter", "columns", places.alias("_places"))
     data = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("upload_id", "line_no", "line")
     staged = data.join(good, "upload_id").select(
-        "upload_id", "line_no", "columns", "_places", split_fields(F.col("line"), F.col("delimiter")).alias("fields"))
-    # Step 1: the text of every column. Step 2: its typed value. Later steps refer
-    # to them by name, so no lookup or cast is generated twice.
-    text = [null_token(F.get("fields", F.col("_places")[i])).alias(f"_s{i}") for i in range(len(targets))]
-    typed = [F.when(F.col(f"_s{i}").rlike(NUMBER), F.col(f"_s{i}").try_cast(stored_type(stored_name(raw)))).alias(f"_t{i}")
-             for i, raw in enumerate(targets[:-1])]
-    step1 = staged.select("upload_id", "line_no", "columns", "fields", (F.size("fields") == F.size("columns")).alias("_count_ok"),
-                          *text).select("*", *typed)
-    bad = [F.when(F.col(f"_s{i}").isNotNull() & F.col(f"_t{i}").isNull(), F.lit(stored_name(raw)))
-           for i, raw in enumerate(targets[:-1])]
-    row = F.struct(
-        "upload_id", "line_no",
-        F.when(~F.col("_count_ok"), F.lit("field_count"))
-        .otherwise(F.concat(F.lit("bad_value:"), F.coalesce(*bad))).alias("_reason"),
-        *[F.col(f"_t{i}").alias(stored_name(raw)) for i, raw in enumerate(targets[:-1])],
-        F.col(f"_s{len(targets) - 1}").alias("target"), "columns", "fields")
+        "upload_id", "line_no", "columns", "_places", split_fields(F.col("line"), F.col("delimiter")).alias("fields")).withColumn(
+        "_texts", F.transform("fields", null_token))
+    # Step 1: the text of every column, null where the file has none. Step 2: its typed
+    # value. Later steps refer to them by name, so no lookup or cast is generated twice.
+    texts = staged.selectExpr("upload_id", "line_no", "columns", "fields", *(
+        f"get(_texts, _places[{i}] - 1) AS _s{i}" for i in range(len(names) + 1)))
+    typed = texts.selectExpr("*", *(
+        f"CASE WHEN _s{i} RLIKE r'{NUMBER}' THEN try_cast(_s{i} AS {stored_type(name)}) END AS _t{i}" for i, name in enumerate(names)))
+    bad = ", ".join(f"CASE WHEN _s{i} IS NOT NULL AND _t{i} IS NULL THEN '{name}' END" for i, name in enumerate(names))
+    values = ", ".join(f"_t{i} AS {name}" for i, name in enumerate(names))
     # A generator, because a filter on _reason would be pushed below a plain
     # projection and repeat every lookup and cast inside the predicate.
-    return step1.select(F.inline(F.array(row)))
+    return typed.selectExpr(f"""inline(array(struct(
+        upload_id, line_no, CASE WHEN size(fields) != size(columns) THEN 'field_count' ELSE 'bad_value:' || coalesce({bad}) END AS _reason,
+        {values}, _s{len(names)} AS target, columns, fields)))""")
 
 
 def accepted_rows(lines: DataFrame, with_fields: bool = False) -> DataFrame:
