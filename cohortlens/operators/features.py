@@ -69,13 +69,15 @@ def label_encode(df: DataFrame, target: str = TARGET, classes: list[str] = CLASS
     return tagged.where(F.col(label).isNotNull()), tagged.where(F.col(label).isNull()).drop(label)
 
 
-def label_encode_strict(df: DataFrame, target: str = TARGET, classes: list[str] = CLASS_NAMES,
-                        label: str = "label") -> DataFrame:
-    """Fixed label map that stops the job on a missing or unknown label."""
-    code = F.raise_error(F.concat(F.lit("unknown label: "), F.coalesce(F.col(target), F.lit("NULL"))))
-    for i, name in reversed(list(enumerate(classes))):
-        code = F.when(F.col(target) == F.lit(name), F.lit(i)).otherwise(code)
-    return df.withColumn(label, code.cast("bigint"))
+def drop_columns(df: DataFrame, names: list[str], strict: bool = True) -> DataFrame:
+    """``df`` without the named columns; names match exactly, case included.
+
+    In strict mode absent names are an error that lists them all.
+    """
+    absent = [name for name in names if name not in df.columns]
+    if strict and absent:
+        raise ValueError(f"columns to drop are missing: {absent}")
+    return df.select(*(col(name) for name in df.columns if name not in names))
 
 
 def label_index(df: DataFrame, target: str = TARGET) -> DataFrame:

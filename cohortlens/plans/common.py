@@ -23,20 +23,21 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_versions(delivered(spark, data_dir))
 
 
-def _engineered(df: DataFrame) -> DataFrame:
-    base = df.select(RECORD_KEY, *STORED_COLUMNS, TARGET)
-    return engineer_features(base, keep_before=[RECORD_KEY], keep_after=[TARGET])
+def engineered(df: DataFrame, carried: list[str] | None = None) -> DataFrame:
+    """record_id, any ``carried`` columns, the 36 model features and target."""
+    before = [RECORD_KEY, *(carried or [])]
+    return engineer_features(df.select(*before, *STORED_COLUMNS, TARGET), keep_before=before, keep_after=[TARGET])
 
 
 def scorable_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """record_id, the 36 model features and target, for every scorable record."""
-    return _engineered(scorable_records(delivered(spark, data_dir)))
+    return engineered(scorable_records(delivered(spark, data_dir)))
 
 
 def labelled_features(spark: SparkSession, data_dir: str, label: str | None = None) -> DataFrame:
     """record_id, the 36 model features and target for every labelled record;
     with ``label`` set, also the class index under that name."""
-    df = _engineered(labelled_records(delivered(spark, data_dir)))
+    df = engineered(labelled_records(delivered(spark, data_dir)))
     if label:
         df, _ = label_encode(df, label=label)
     return df
