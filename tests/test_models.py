@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from cohortlens.operators import explain as ex
-from cohortlens.operators import metrics
+from cohortlens.operators import metrics, scoring
 from cohortlens.operators.ensemble import ensemble_from_rows, margins, predict_proba
 from cohortlens.operators.treeshap import ShapTables, base_values
 
@@ -129,6 +129,41 @@ def test_shap_matches_brute_force_on_random_trees():
             assert math.isclose(base_values(m)[c] + phi[i, c].sum(), mg[i, c], abs_tol=1e-9)
 
 
+def test_scored_rows_keep_their_inputs(spark):
+    scored = scoring.score_batch(rows(spark), model())
+    assert scored.columns == ["id", *FEATURES, "PredictedOutcome", "P(Dropout)", "P(Enrolled)", "P(Graduate)", "DropoutRiskFlag"]
+    found = {r[0]: tuple(r)[1:] for r in scored.collect()}
+    assert found[1][:4] == (0.0, 0, 5.0, "Dropout") and np.allclose(found[1][4:7], [0.805974, 0.109077, 0.084949], atol=1e-6)
+    assert [(found[i][3], found[i][-1]) for i in (1, 2, 3)] == [("Dropout", True), ("Enrolled", False), ("Graduate", False)]
+    assert {r.id: r.class_index for r in scoring.predict_label(rows(spark), model()).collect()} == {1: 0, 2: 1, 3: 2}
+
+
+def test_classes_by_probability(spark):
+    ranked = {(r.id, r["rank"]): r.class_name for r in scoring.rank_probabilities(rows(spark), model(), "id").collect()}
+    # Row 2 has the margins -1, 0.75 and -0.75.
+    assert [ranked[2, i] for i in (1, 2, 3)] == ["Enrolled", "Graduate", "Dropout"]
+
+
+def test_strongest_reasons_come_first(spark):
+    r = ex.explain_rows(rows(spark), model(), "id")
+    top = [(x["rank"], x.feature, round(x.shap, 9)) for x in ex.top_contributions(r, model(), "id", FEATURES, k=2).where("id = 1").collect()]
+    assert top == [(1, "approval_ratio_2nd", 1.275), (2, "tuition_ok", 0.525)]
+
+
+def test_importance_is_the_mean_over_brute_force_attributions(spark):
+    x = np.array([[0, 0, 5], [0.5, 1, 10], [1, 1, np.nan]])
+    want = np.mean([[np.abs(_brute_force_shap(model(), row, c)) for c in range(3)] for row in x], axis=0)
+    found = ex.importance_of(rows(spark).repartition(2), model(), FEATURES, top=2).collect()
+    assert len(found) == 6
+    for r in found:
+        assert math.isclose(r.mean_abs_shap, want[r.class_index, r.position], abs_tol=1e-12)
+        assert r["rank"] == 1 + sum(want[r.class_index] > r.mean_abs_shap + 1e-12)
+    long = ex.shap_long(ex.explain_rows(rows(spark), model(), "id"), model(), "id", FEATURES)
+    swarm = ex.shap_distribution(long, spark.createDataFrame(found), "id").where("class_name = 'Dropout' and rank = 1").collect()
+    assert {(r.feature, r.id, r.value) for r in swarm} == {("approval_ratio_2nd", 1, 0.0), ("approval_ratio_2nd", 2, 0.5), ("approval_ratio_2nd", 3, 1.0)}
+    assert ex.importance_of(rows(spark).limit(0), model(), FEATURES).count() == 0
+
+
 def test_waterfall_ends_at_margin(spark):
     m = model()
     r = ex.explain_rows(rows(spark).where("id = 1"), m, "id")

@@ -4,9 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators import linear, metrics, profile, scoring
-from cohortlens.operators.features import engineer_features
+from cohortlens.operators.features import cast_flag, drop_columns, engineer_features, feature_vector, label_decode
+from cohortlens.operators.records import preview, select_record
 from cohortlens.plans import bundles, features
 from cohortlens.schema import RAW_COLUMNS, stored_name, stored_type
 
@@ -108,3 +110,40 @@ def test_requests_keep_what_is_given_and_unknown_codes_go(spark, sf001, tmp_path
     for i, row in filled.items():
         assert None not in row.values()
         assert all(given[i][name] in (None, value) for name, value in row.items() if name in given[i])
+
+
+def test_dropped_columns_match_by_case(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "Target int, target_code int, `a.b` int")
+    assert drop_columns(df, ["Target", "a.b"]).columns == ["target_code"]
+    assert drop_columns(df, ["target", "none"], strict=False).columns == df.columns
+    with pytest.raises(ValueError, match="target.*none"):
+        drop_columns(df, ["target", "none", "Target"])
+
+
+def test_flags_truncate_and_must_be_there(spark):
+    df = spark.createDataFrame([(1, 1.9), (2, None)], "id long, debtor double")
+    assert [r[0] for r in df.select(cast_flag(F.col("debtor"), "debtor", strict=False)).collect()] == [1, None]
+    assert df.where("id = 1").select(cast_flag(F.col("debtor"), "debtor")).first()[0] == 1
+    with pytest.raises(Exception, match="missing value in flag debtor"):
+        df.select(cast_flag(F.col("debtor"), "debtor")).collect()
+
+
+def test_vectors_and_class_names(spark):
+    df = spark.createDataFrame([(2, 5, math.nan, None), (0, 1, 0.5, 7)], "c long, x long, y double, z long")
+    got = [tuple(r) for r in df.select(feature_vector(["z", "x", "y"]), label_decode(F.col("c"), ["a", "b", "c"])).collect()]
+    assert got == [([None, 5.0, None], "c"), ([7.0, 1.0, 0.5], "a")]
+
+
+def test_current_versions_by_id(spark):
+    rows = [(3, 1, "old"), (3, 2, "new"), (1, 5, "one"), (2, 4, "two"), (2, 4, "two")]
+    versions = spark.createDataFrame(rows, "record_id long, loaded_at long, state string")
+    assert [tuple(r) for r in select_record(versions, 3).collect()] == [(3, 2, "new")]
+    assert [r.record_id for r in preview(versions.where("state != 'old'"), n=2).collect()] == [1, 2]
+
+
+def test_medians_of_many_values_are_exact(spark):
+    rng = np.random.default_rng(1)
+    for values in (rng.normal(size=4001), np.round(rng.normal(size=3000), 1), np.arange(2.0), np.repeat([1.0, 9.0], 500)):
+        df = spark.createDataFrame([(float(v), None) for v in values], "x double, nothing double").repartition(5)
+        found = {r.feature: r["median"] for r in profile.exact_medians(df, ["x", "nothing"]).collect()}
+        assert found == {"x": np.median(values), "nothing": None}
