@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.llm.words import text_blocks
 
@@ -138,11 +139,13 @@ def train_on(docs: DataFrame, most: int = 1500) -> Network | None:
     return train(windows, np.repeat([languages.index(lang) for lang, _, _ in parts], rows), languages)
 
 
-def identify(docs: DataFrame, network: Network | None) -> DataFrame:
+def identify(docs: DataFrame, network: Network | None, carried: Column | None = None) -> DataFrame:
     """(doc_id, lang_pred, score) for every row: the likeliest language and its mean probability over the text.
 
     A null text or one without letters is UNDETERMINED with score 0, as is every text without a network.
+    carried, an expression over docs, is returned unchanged in a column of that name.
     """
+    kept = ["doc_id"] if carried is None else ["carried", "doc_id"]
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader(network) if network else None
@@ -159,11 +162,13 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
                     chance = total / np.maximum(np.add.reduceat(filled, begin), 1)
                     best[read] = np.array(network.languages, object)[chance.argmax(axis=1)]
                     score[read] = np.minimum(chance.max(axis=1), 1)
-                yield pa.RecordBatch.from_arrays([block["doc_id"], pa.array(best, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([*(block[name] for name in kept), pa.array(best, pa.string()), pa.array(score)], [*kept, "lang_pred", "score"])
 
     known = F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False)).alias("known")
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), known).mapInArrow(
-        each, "doc_id long, lang_pred string, score double")
+    extra = [] if carried is None else [carried.alias("carried")]
+    rows = docs.select(*extra, F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), known)
+    schema = StructType(rows.schema.fields[:len(kept)]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(each, schema)
 
 
 def predict_languages(docs: DataFrame) -> DataFrame:
@@ -173,11 +178,10 @@ def predict_languages(docs: DataFrame) -> DataFrame:
     return predicted.select("doc_id", F.coalesce(part == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
 
 
-def drop_unknown_languages(docs: DataFrame) -> DataFrame:
-    """docs without the texts whose language can't be told: null ones and those without a letter.
+def label_languages(docs: DataFrame) -> DataFrame:
+    """docs with the predicted language in lang, without the texts whose language can't be told.
 
-    Rows without a doc_id can't be looked up and stay.
+    Those are null texts and texts without a letter. All other columns and rows stay as they are.
     """
-    rejected = identify(docs, train_on(docs)).where(F.col("lang_pred") == UNDETERMINED).select(F.col("doc_id").alias("rejected")).distinct()
-    unread = ~F.coalesce(F.col("text").cast("string").rlike(r"\p{L}"), F.lit(False))
-    return docs.join(rejected, (F.col("doc_id") == F.col("rejected")) & unread, "left_anti")
+    labelled = identify(docs, train_on(docs), carried=F.struct("*"))
+    return labelled.where(F.col("lang_pred") != UNDETERMINED).select(F.col("carried").withField("lang", F.col("lang_pred")).alias("carried")).select("carried.*")

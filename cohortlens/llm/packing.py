@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
@@ -26,6 +27,9 @@ from cohortlens.llm.storage import saved
 #: How byte-level BPE vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The splitter searches whitespace backwards and gives up on runs of about a million characters.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+
 PIECES_PER_TASK = 100_000
 
 
@@ -46,6 +50,20 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text, however long its runs of whitespace are.
+
+    The splitter takes such a run as one piece, but leaves its last character
+    to a word that follows. Long runs are cut out by that rule.
+    """
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"), encoding._encode_single_piece(text[run.start():end])]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all")]) if parts else encoding.encode_to_numpy(text, allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokenizer: str | None = None,
                  with_ids: bool = False) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids_crc32 and, if asked for, ids.
@@ -64,7 +82,7 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokeniz
                 part = batch.slice(begin, 1000)
                 rows = []
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"], strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), end_id).astype("<u4")
+                    ids = np.append(encode(encoding, text.as_py() or ""), end_id).astype("<u4")
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
                         own = ids[start:end]
@@ -117,7 +135,8 @@ def pack(pieces: DataFrame, capacity: int = 1024, open_sequences: int = 4096) ->
 
     Every length must be from 1 to capacity. Sequences are gapless from 0.
     Tasks get about PIECES_PER_TASK pieces, so that the sequences left partly
-    filled at a task's end are few beside the full ones. No pieces, no rows.
+    filled at a task's end are few beside the full ones. Each packs its longest
+    pieces first, and the short ones fill what they leave. No pieces, no rows.
     """
     pieces = saved(pieces)
     tasks = 1 + pieces.count() // PIECES_PER_TASK
@@ -131,7 +150,7 @@ def pack(pieces: DataFrame, capacity: int = 1024, open_sequences: int = 4096) ->
                                              [*batch.schema.names, "sequence_id", "offset"])
 
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return pieces.repartition(tasks).mapInArrow(each, schema)
+    return pieces.repartition(tasks).sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(each, schema)
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:

@@ -3,9 +3,11 @@
 Emails, IP addresses, payment cards and phone numbers have formats of their
 own. They are also seeds: two words that often stand before them ("member
 number") form a lexical pattern, and other identifier-like words in the same
-place are likely personal too. Patterns and the identifiers they hold form a
-graph; confidence passes between its two sides a few times, and patterns that
-end up trusted add identifiers no format knows, as spans of kind FOUND.
+place are likely personal too. So do names that values are assigned to
+("token ="), where long hexadecimal keys are the seeds. Patterns and the
+identifiers they hold form a graph; confidence passes between its two sides a
+few times, so that what one pattern finds can make others trusted. Patterns
+that end up trusted add what no format knows, as spans of kind FOUND.
 """
 
 from __future__ import annotations
@@ -29,6 +31,11 @@ FOUND = "found"
 IDENTIFIER = r"(?<!\S)(?=(?:[^\s0-9]*+[0-9]){4})\S{6,}+"
 #: The two words before the one that a match begins in.
 TWO_WORDS = r"(?<!\S)(\S++\s++\S++)\s++\S*+$"
+#: A value of 12 characters or more, four of them digits, right after an equals sign or colon, and what stands before it.
+ASSIGNED = r"(?<![A-Za-z0-9/+_-])(?<=[=:][\x20\x22\x27]{0,2})(?=(?:[A-Za-z/+_-]*+[0-9]){4})[A-Za-z0-9/+_-]{12,}+"
+NAME = r"([A-Za-z_-]++\x20?[=:])[\x20\x22\x27]*+$"
+#: Keys that are no words or plain numbers.
+KEY = r"^(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{16,}$"
 AT_MOST_255 = r"^(0*(25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{1,2})(\.|$)){4}$"
 
 
@@ -76,19 +83,20 @@ def count_spans(spans: str, kind: str) -> Column:
     return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
 
-def trusted_patterns(candidates: DataFrame, rounds: int = 3, support: int = 3, trust: float = 0.8) -> DataFrame:
+def trusted_patterns(candidates: DataFrame, rounds: int = 4, support: int = 3, trust: float = 0.8) -> DataFrame:
     """The patterns of candidates (pattern, value, seed) whose confidence is at least trust.
 
     A pattern is as sure as its distinct values are on average, with one doubtful
-    value added, and needs support distinct seeds. A value is as sure as the best of its
-    patterns; seeds are certain.
+    value added, and needs support distinct values that are sure by themselves
+    or through other patterns. A value is as sure as the best of its patterns;
+    seeds are certain.
     """
     edges = saved(candidates.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")))
-    seeded = edges.groupBy("pattern").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= support).select("pattern")
-    edges = saved(edges.join(seeded, "pattern"))
+    frequent = edges.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") >= support).select("pattern")
+    edges = saved(edges.join(frequent, "pattern"))
 
     def patterns(values: DataFrame) -> DataFrame:
-        return values.groupBy("pattern").agg((F.sum("sure") / (F.count("*") + 1)).alias("trust"))
+        return values.groupBy("pattern").agg(F.when(F.count_if(F.col("sure") >= trust) >= support, F.sum("sure") / (F.count("*") + 1)).otherwise(0.0).alias("trust"))
 
     def spread(trusts: DataFrame, _: int) -> DataFrame:
         known = edges.join(trusts, "pattern")
@@ -99,25 +107,31 @@ def trusted_patterns(candidates: DataFrame, rounds: int = 3, support: int = 3, t
     return trusts.where(F.col("trust") >= trust).select("pattern")
 
 
+def _apart(own: str, others: str) -> Column:
+    """The matches in one column that overlap none in another."""
+    return F.filter(own, lambda a: ~F.exists(others, lambda b: (b["start"] < a["end"]) & (b["end"] > a["start"])))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, base, spans) for every row: spans by format, and all spans, as sorted arrays of (start, rank, end, kind).
 
     Positions count code points, end exclusive. Kinds may overlap each other;
     a span of kind FOUND overlaps none. Null texts count as empty.
     """
-    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
-                             F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).select(
-        "row", "doc_id", format_spans("text").alias("seen"), matches("text", IDENTIFIER).alias("identifiers")))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"),
+                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).select(
+        "row", "doc_id", format_spans("text").alias("seen"), matches("text", IDENTIFIER).alias("identifiers"), matches("text", ASSIGNED).alias("assigned"))
+    rows = saved(rows.withColumn("assigned", _apart("assigned", "seen")).withColumn("identifiers", _apart("identifiers", "seen")).withColumn(
+        "identifiers", _apart("identifiers", "assigned")))
 
-    def announced(own: Column, seed: bool) -> DataFrame:
+    def announced(own: Column | str, context: str, seed: Column) -> DataFrame:
         return rows.select("row", F.explode(own).alias("own")).select(
-            "row", "own.start", "own.end", "own.value", F.lit(seed).alias("seed"),
-            F.lower(F.regexp_extract("own.before", TWO_WORDS, 1)).alias("pattern")).where("pattern != ''")
+            "row", "own.start", "own.end", "own.value", seed.alias("seed"),
+            F.lower(F.regexp_extract("own.before", context, 1)).alias("pattern")).where("pattern != ''")
 
     # A number can be a phone and a card at once, but is one seed.
-    seeds = announced(F.filter("seen", lambda span, i: (i == 0) | (F.get("seen", i - 1)["end"] <= span["start"])), True)
-    unseen = announced(F.filter("identifiers", lambda own: ~F.exists(
-        "seen", lambda span: (span["start"] < own["end"]) & (span["end"] > own["start"]))), False)
+    seeds = announced(F.filter("seen", lambda span, i: (i == 0) | (F.get("seen", i - 1)["end"] <= span["start"])), TWO_WORDS, F.lit(True))
+    unseen = announced("identifiers", TWO_WORDS, F.lit(False)).union(announced("assigned", NAME, F.col("own.value").rlike(KEY)))
     found = unseen.join(trusted_patterns(seeds.union(unseen)), "pattern").groupBy("row").agg(F.collect_list(F.struct(
         "start", F.lit(len(FORMATS)).alias("rank"), "end", F.lit(FOUND).alias("kind"))).alias("found"))
     base = F.transform("seen", lambda span: F.struct(*(span[name].alias(name) for name in ("start", "rank", "end", "kind"))))

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -116,6 +117,22 @@ def test_pieces_are_the_tokenizers_ids_and_sequences_gapless(docs):
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 1024
 
 
+def test_long_whitespace_has_the_tokenizers_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, encoding = Tokenizer.from_file(path), packing.load_tokenizer(path)
+    space = " " * 150_000
+    for text in (space, f"a{space}b", f"a\n{space}", f"{space}\nb", f"a {space}\u2003{space}. b{space}", f"one{space}<s>"):
+        assert packing.encode(encoding, text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert len(packing.encode(encoding, f"x{space * 14}y")) > 2
+
+
+def test_few_sequences_are_made(spark):
+    rng = np.random.default_rng(0)
+    lengths = np.minimum(rng.lognormal(5.5, 1, 20_000).astype(int) + 1, 1024)
+    packed = packing.pack(spark.createDataFrame([(i, 0, int(n)) for i, n in enumerate(lengths)], "doc_id long, piece int, length long"))
+    assert packed.select("sequence_id").distinct().count() <= 1.002 * np.ceil(lengths.sum() / 1024)
+
+
 def test_the_pipeline_packs_token_ids(spark, docs):
     packed = corpus_pipeline.pack_sequences(spark, docs.where("doc_id < 10"), "").collect()
     assert packed and all(len(p.ids) == p.length and zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32 for p in packed)
@@ -200,6 +217,40 @@ def test_identifiers_of_every_format_make_their_words_trusted(spark):
     assert {r.doc_id: r.spans for r in found.where("doc_id >= 18").collect()} == {18: "found:19:28", 19: "found:13:22", 20: "found:15:24", 21: ""}
 
 
+def test_names_of_keys_find_other_secrets_and_those_find_more_names(spark):
+    # Made-up secrets: keys seed "token =", what else stands there makes "pin:" trusted, and that finds one more.
+    rng = np.random.default_rng(0)
+    keys = ["".join(rng.choice([*"0123456789abcdef"], 40)) for _ in range(40)]
+    others = [f"Xy{i:02}-QRST-{i:04}-zz" for i in range(12)]
+    texts = [*(f'see token = "{value}" here' for value in [*keys, *others]), *(f"the pin:{value}" for value in [*others, "last-1234-one"]),
+             "no ratio: 12345678901234 at all", "commit " + keys[0]]
+    found = {r.doc_id: r.spans for r in personal_data.report_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all(found[i] == f"found:13:{13 + len(value)}" for i, value in enumerate([*keys, *others]))
+    assert found[64] == "found:8:21" and "found" not in found[65] + found[66]
+
+
+def plain_spans(text):
+    """Spans by format as Python finds them."""
+    spans = []
+    for rank, (kind, pattern) in enumerate({
+            "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+            "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}.items()):
+        for match in re.finditer(pattern, text):
+            digits = [int(c) for c in match[0] if c in "0123456789"]
+            luhn = sum(digits[-1::-2]) + sum(sum(divmod(2 * d, 10)) for d in digits[-2::-2])
+            if {"email": True, "ip": all(int(part or 0) <= 255 for part in match[0].split(".")) if kind == "ip" else False,
+                    "card": 12 <= len(digits) <= 19 and luhn % 10 == 0, "phone": 9 <= len(digits) <= 15}[kind]:
+                spans.append((match.start(), rank, match.end(), kind))
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans))
+
+
+def test_spans_by_format_are_pythons(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    texts = {r.doc_id: r.text or "" for r in table.collect()}
+    found = personal_data.report_personal_data(table.select("doc_id", "text", F.lit("clash").alias("seen"))).collect()
+    assert {r.doc_id: r.base_sha256 for r in found} == {i: hashlib.sha256(plain_spans(text).encode()).hexdigest() for i, text in texts.items()}
+
+
 def test_fingerprints_follow_edits(docs):
     rows = sorted(((r.doc_id, r.text or "") for r in docs.where("doc_id is not null").collect()), reverse=True)
     got = {r.doc_id: r for r in sketches.fingerprint_documents(docs.where("doc_id is not null")).collect()}
@@ -220,7 +271,11 @@ def test_languages_of_held_out_texts(spark, docs):
     found = language.predict_languages(table).where("held_out").collect()
     assert np.mean([r.lang_pred == "xy"[r.doc_id % 2] for r in found]) > 0.95
     assert {r.doc_id for r in language.identify(docs, None).where("lang_pred = 'und'").collect()} == {r.doc_id for r in docs.collect()}
-    assert {19, 22}.isdisjoint(r.doc_id for r in language.drop_unknown_languages(docs).collect())
+    assert {19, 22}.isdisjoint(r.doc_id for r in language.label_languages(docs).collect())
+    # A wrong label gives way to what the network reads; a text without one gets it.
+    mended = table.withColumn("lang", F.expr("case when doc_id = 4 then 'y' when doc_id != 7 then lang end")).withColumn("carried", F.lit(1))
+    labelled = language.label_languages(mended)
+    assert labelled.columns == mended.columns and {r.doc_id: r.lang for r in labelled.where("doc_id in (4, 7)").collect()} == {4: "x", 7: "y"}
 
 
 def test_naming_a_group_does_not_make_a_text_toxic(spark):
