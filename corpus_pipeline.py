@@ -14,9 +14,9 @@ from cohortlens.llm.storage import saved
 from cohortlens.sources.tables import read_table
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told."""
-    return language.drop_unknown_languages(docs)
+def label_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents whose language can be told, with what was found in lang."""
+    return language.label_languages(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", label_languages),
     ("repeated lines", remove_repeated_lines),
     ("near-duplicates", keep_one_of_near_duplicates),
     ("source mix", mix_sources),
