@@ -1,9 +1,9 @@
 """Nearest vectors by the order in which they see a set of pivots.
 
-Each vector is posted in the inverted files of its nearest pivots. A query
-reads the files of more pivots than that, ranks what is posted there by the
-footrule distance between pivot orders, and reranks the best share by exact
-inner product. Files are dealt into blocks of bounded size, so a vector that
+Each vector is posted, with its pivot order, in the inverted files of its
+nearest pivots. A query reads the files of more pivots than that and ranks what
+is posted there by the footrule distance between pivot orders. Only for the
+best share it computes exact inner products. Files are dealt into blocks of bounded size, so a vector that
 occurs very often doesn't fill one task.
 """
 
@@ -35,11 +35,11 @@ def comparable(vectors: DataFrame) -> DataFrame:
 
 
 def choose_pivots(vectors: DataFrame) -> np.ndarray:
-    """Up to PIVOTS different unit vectors, picked by a hash of their ids; one for every 40 rows in a small table."""
+    """Up to PIVOTS different unit vectors, picked by a hash of their ids."""
     rows = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(4 * PIVOTS).collect()
     found = np.array([row.vector for row in rows])
     _, first = np.unique(found, axis=0, return_index=True)
-    found = found[np.sort(first)][:max(1, min(PIVOTS, vectors.count() // 40))]
+    found = found[np.sort(first)][:PIVOTS]
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
@@ -72,14 +72,19 @@ def _search_block(rows: pa.Table, pivots: int, k: int, share: float) -> pa.Table
     posted, posted_ids, length = vectors[~asks], ids[~asks], orders.shape[1]
     places = np.full((pivots, len(posted)), length, np.int16)
     places[orders[~asks].T, np.arange(len(posted))] = np.arange(length, dtype=np.int16)[:, None]
-    reread = max(1000, int(len(posted) * share))
+    file, homes = rows["file"][0].as_py(), orders[~asks][:, :POSTED]
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for query, own, order in zip(vectors[asks], ids[asks], orders[asks], strict=True):
-        near = np.flatnonzero(posted_ids != own)
-        if len(near) > reread:
-            ranked = footrules(order, places).astype(np.int64) * len(posted) + np.arange(len(posted))
-            near = near[np.argpartition(ranked[near], reread)[:reread]]
-        scores = (posted @ query)[near]
+        # A vector posted in several of the files that the query reads counts in that of its nearest pivot.
+        read = np.zeros(pivots, bool)
+        read[order[:PROBED]] = True
+        home = homes[np.arange(len(homes)), read[homes].argmax(axis=1)]
+        near = np.flatnonzero((home == file) & (posted_ids != own))
+        best = max(k, int(len(near) * share))
+        if len(near) > best:
+            ranked = footrules(order, places)[near].astype(np.int64) * len(near) + np.arange(len(near))
+            near = near[np.argpartition(ranked, best)[:best]]
+        scores = posted[near] @ query
         if len(near) > k:
             # Products are rounded differently in every block, so what is as good as the k-th stays until the exact sums below.
             least = np.partition(scores, -k)[-k]
@@ -90,13 +95,14 @@ def _search_block(rows: pa.Table, pivots: int, k: int, share: float) -> pa.Table
     return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], ["query_id", "vec_id", "score"])
 
 
-def search(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.25) -> DataFrame:
+def search(vectors: DataFrame, queries: DataFrame, k: int = 20, share: float = 0.3) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query the k vectors with the largest inner product found.
 
     Both tables have vec_id and embedding. A query doesn't find rows with its
     own vec_id. Ties go to the smaller vec_id, and rows that repeat a vec_id
     with the same vector count once. share is the part of each file that is
-    reranked, at least 1000 vectors.
+    reranked, at least k vectors. Pivot orders know directions only, so vectors
+    of very unequal lengths need a larger share for the same recall.
     """
     posted, asked = saved(comparable(vectors)), comparable(queries)
     if posted.isEmpty() or asked.isEmpty():

@@ -313,6 +313,22 @@ def test_nearest_vectors_against_all(spark):
     assert len(got) == 75 and all(len(found) == 20 for found in got.values()) and hits / 1500 > 0.9
 
 
+def test_few_products_find_the_nearest_of_many_vectors(spark):
+    rng = np.random.default_rng(1)
+    made = rng.normal(size=(30, 24))[rng.integers(0, 30, 12_000)] + 0.7 * rng.normal(size=(12_000, 24))
+    made /= np.linalg.norm(made, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in pivot_index.search(vectors, vectors.where("vec_id % 200 = 0")).collect():
+        found.setdefault(row.query_id, set()).add(row.vec_id)
+    hits = 0
+    for query in range(0, 12_000, 200):
+        scores = made @ made[query]
+        scores[query] = -np.inf
+        hits += len({*np.argsort(-scores)[:20].tolist()} & found[query])
+    assert len(found) == 60 and hits / 1200 > 0.9
+
+
 def test_empty_tables_give_no_rows(spark, nothing):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
