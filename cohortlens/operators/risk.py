@@ -6,6 +6,7 @@ model runs once per record (or per tried change).
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -88,6 +89,26 @@ def flag_changes(versions: DataFrame, key: str, version: str, threshold: float =
     return both.where(now != then).withColumn("change", F.when(now, "raised").otherwise("cleared"))
 
 
+def monthly_history(versions: DataFrame, group: str, flag: Column, last: date | None) -> DataFrame:
+    """Per month up to ``last`` and group: the records standing at the month's end, and how many of them have ``flag``.
+
+    A version stands from its ``month`` on, until the month before ``until`` if
+    that isn't null. It is counted where it starts and taken off where it ends,
+    so the work doesn't grow with the months between.
+    """
+    change = F.when(flag, 1).otherwise(0)
+    steps = versions.select(group, F.explode(F.array(
+        F.struct(F.col("month").alias("month"), F.lit(1).alias("n"), change.alias("flagged")),
+        F.struct(F.col("until").alias("month"), F.lit(-1).alias("n"), (-change).alias("flagged")))).alias("step")).select(group, "step.*")
+    sums = steps.where("month is not null").groupBy(group, "month").agg(F.sum("n").alias("n"), F.sum("flagged").alias("flagged"))
+    # From here on there is one row per group and month with a change.
+    upto = Window.partitionBy(group).orderBy("month")
+    end = F.coalesce(F.add_months(F.lead("month").over(upto), -1), F.lit(last).cast("date"))
+    standing = sums.select(group, F.sequence("month", end, F.expr("interval 1 month")).alias("months"),
+                           F.sum("n").over(upto).alias("records"), F.sum("flagged").over(upto).alias("flagged"))
+    return standing.where("records > 0").select(F.explode("months").alias("month"), group, "records", "flagged")
+
+
 def support_plans(df: DataFrame, model: TreeEnsemble, key: str, threshold: float = 0.60, changes: dict[str, int] = SUPPORT) -> DataFrame:
     """For each flagged record, the fewest changes that take ``p`` below the threshold.
 

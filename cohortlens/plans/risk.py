@@ -56,6 +56,19 @@ def risk_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                           F.col("p").alias("p_dropout"), "change")
 
 
+def risk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students of each intake were at high risk at every month's end, judged by what was known then."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds(RECORD_VERSION) / 86400).cast("int"))
+    records = delivered(spark, data_dir).withColumn("month", F.trunc(day, "month"))
+    # The last version of a month stands until the month of the next one.
+    following = F.lead("month").over(Window.partitionBy(RECORD_KEY).orderBy(RECORD_VERSION))
+    versions = records.withColumn("until", following).where("until is null or until > month")
+    complete = engineered(versions.where(flags_present()), ["intake_year", "month", "until"])
+    scored = risk.with_probability(complete, deployed_model(spark, data_dir))
+    history = risk.monthly_history(scored, "intake_year", F.col("p") >= THRESHOLD, records.agg(F.max("month")).first()[0])
+    return history.select("month", "intake_year", F.col("records").alias("students"), "flagged", (F.col("flagged") / F.col("records")).alias("flagged_share"))
+
+
 def support_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each student at high risk, the fewest changes in debt, fees and scholarship that would end the flag."""
     model = deployed_model(spark, data_dir)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators import scoring
+from cohortlens.operators.drift import distribution_shift
 from cohortlens.operators.ensemble import TreeEnsemble
 from cohortlens.operators.features import engineer_features
+from cohortlens.plans.common import labelled_features
 from cohortlens.plans.deployed import deployed_model
 from cohortlens.schema import ENGINEERED, RAW_SEMESTER_COUNTS, STORED_COLUMNS, clean_name
 from cohortlens.session import stable_output_dir, stored
@@ -80,13 +82,31 @@ def _named(name: str):
     return lambda pair: pair["clean"] == F.lit(name)
 
 
+def uploaded_features(lines: DataFrame) -> DataFrame:
+    """upload_id, line_no and the model features of every line that parses; missing flags stay missing."""
+    return engineer_features(up.accepted_rows(lines).select("upload_id", "line_no", *STORED_COLUMNS),
+                             keep_before=["upload_id", "line_no"], strict_flags=False)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature, how far uploaded students differ from the labelled records."""
+    model = deployed_model(spark, data_dir)
+    kinds = {clean_name(r["feature"]): bool(r["is_categorical"]) for r in read_table(spark, data_dir, "model_features").collect()}
+    shown = [clean_name(f) for f in model.features]
+
+    def named(df: DataFrame) -> DataFrame:
+        return df.select(*(F.col(c).alias(f) for c, f in zip(model.columns, shown)))
+
+    shifts = distribution_shift(named(labelled_features(spark, data_dir)), named(uploaded_features(_lines(spark, data_dir))),
+                                {f: kinds[f] for f in shown})
+    return shifts.withColumnsRenamed({"first_missing": "records_missing", "second_missing": "uploads_missing"})
+
+
 def score_lines(lines: DataFrame, model: TreeEnsemble, threshold: float = 0.60) -> DataFrame:
     """upload_id, line_no, outcome, class probabilities and risk flag of every
     line that parses. Flags that are missing stay missing and follow the
     trees' missing branches."""
-    eng = engineer_features(up.accepted_rows(lines).select("upload_id", "line_no", *STORED_COLUMNS),
-                            keep_before=["upload_id", "line_no"], strict_flags=False)
-    return scoring.score_batch(eng, model, threshold, keep=["upload_id", "line_no"])
+    return scoring.score_batch(uploaded_features(lines), model, threshold, keep=["upload_id", "line_no"])
 
 
 def score_uploads_batch(spark: SparkSession, data_dir: str, threshold: float = 0.60) -> DataFrame:

@@ -1,6 +1,7 @@
 """Risk reports on made-up probabilities, against plain Python."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -57,3 +58,25 @@ def test_plans_take_the_fewest_changes_that_help(spark):
     plans = {r.id: (r.changes, r.new_p) for r in risk.support_plans(df, model(), "id", 0.605, {"tuition_ok": 1}).collect()}
     assert plans == {1: (["tuition_ok"], pytest.approx(0.604456, abs=1e-5))}
     assert {r.id: r.changes for r in risk.support_plans(df, model(), "id", 0.6, {"tuition_ok": 1}).collect()} == {1: None, 2: None}
+
+
+def test_history_counts_what_stood_at_each_months_end(spark):
+    def month(n):
+        return date(2023 + n // 12, n % 12 + 1, 1)
+
+    rng = random.Random(1)
+    rows = []
+    for _ in range(60):
+        start = rng.randrange(20)
+        until = rng.choice([None, start + rng.randrange(1, 6)])
+        rows.append((rng.choice([2020, 2021]), start, until, rng.random() < 0.5))
+    df = spark.createDataFrame([(year, month(a), None if b is None else month(b), flag) for year, a, b, flag in rows],
+                               "year long, month date, until date, flag boolean")
+    found = {(r.month, r.year): (r.records, r.flagged) for r in risk.monthly_history(df, "year", F.col("flag"), month(26)).collect()}
+    expected = {}
+    for n in range(27):
+        for year in (2020, 2021):
+            standing = [flag for own, a, b, flag in rows if own == year and a <= n and (b is None or n < b)]
+            if standing:
+                expected[month(n), year] = (len(standing), sum(standing))
+    assert found == expected
