@@ -197,6 +197,17 @@ def test_every_repeated_passage_goes_however_short(spark):
     assert {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(table).collect()} == expected
 
 
+def test_moved_passages_are_cut_alike(spark):
+    shared = [f"shared line {i}" for i in range(40)]
+    texts = ["\n".join(shared), "\n".join([*(f"own {i}" for i in range(7)), *shared, "own end"])]
+    table = spark.createDataFrame([(1, texts[0]), (1, texts[1])], "doc_id long, text string")
+    found = line_chunks.repeated_chunks(line_chunks._named(table)).where("cut").collect()
+    assert sum(row["at"].end - row["at"].start + 1 for row in found) > 20
+    assert {row["at"].start - row["first"].start for row in found} <= {7, -7}
+    left = sorted(len(row.text.split("\n")) if row.text else 0 for row in line_chunks.drop_repeated_chunks(table).collect())
+    assert left in ([8, 40], [0, 48])  # texts that share a doc_id are told apart by their content
+
+
 def test_formats_match_python_and_trusted_words_announce_more(spark):
     # Made-up identifiers.
     texts = ["a@b.c_d@e.f x@y 1.2.3.4.5.6.7.8 300.1.1.1", "é😀 4111 1111 1111 1111 +1 (803) 555-5351.", "1" * 3000, None, "",
