@@ -92,10 +92,12 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     named = _named(docs)
     repeated = saved(repeated_chunks(named))
-    wanted = repeated.select("hash", "first.*").distinct().groupBy(*DOCUMENT).agg(F.collect_list(F.struct("hash", "start", "end")).alias("wanted"))
-    sources = named.select(*DOCUMENT, "text").distinct().join(wanted, DOCUMENT).withColumn("lines", F.split("text", "\n", -1))
+    # Written first, so that Spark knows its size and moves documents only if it is large.
+    wanted = saved(repeated.groupBy("hash").agg(F.first("first").alias("first")).select("hash", "first.*").groupBy(*DOCUMENT).agg(
+        F.collect_list(F.struct("hash", "start", "end")).alias("wanted")))
+    sources = named.select(*DOCUMENT, "text").join(wanted, DOCUMENT).withColumn("lines", F.split("text", "\n", -1))
     firsts = sources.select(F.explode(F.transform("wanted", lambda chunk: F.struct(
-        chunk["hash"].alias("hash"), _passage(chunk["start"], chunk["end"]).alias("passage")))).alias("first")).select("first.*")
+        chunk["hash"].alias("hash"), _passage(chunk["start"], chunk["end"]).alias("passage")))).alias("first")).select("first.*").distinct()
     extra = repeated.join(firsts, "hash").groupBy(*(F.col(f"at.{name}").alias(name) for name in DOCUMENT)).agg(
         F.collect_list(F.struct("at.start", "at.end", "passage")).alias("extra"))
     joined = named.drop("text").join(extra, DOCUMENT, "left").withColumn(
