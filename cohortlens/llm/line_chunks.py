@@ -5,9 +5,9 @@ lines cuts a document behind every pair where it is divisible by LINES. Cuts
 depend on nothing but the lines beside them, so a passage that moved to another
 place or document is cut alike there, and its chunks are found again whole.
 
-A chunk at the edge of a shared passage also holds lines from outside it. So the
-pairs of neighbouring lines that no repeated chunk covers are looked up as
-chunks of two lines, which finds the rest of every shared passage.
+A chunk at the edge of a shared passage also holds lines from outside it. So
+pairs of neighbouring lines are chunks of their own where no repeated chunk
+covers them, which finds the rest of every shared passage.
 
 A repeated chunk goes unless it is the first of its kind: that of the smallest
 doc_id, then the highest up. Candidates meet by a 64-bit hash, and a chunk only
@@ -78,8 +78,9 @@ def repeated_chunks(named: DataFrame) -> DataFrame:
     """(hash, at, first, cut) of all chunks that stand earlier: those between cuts, then pairs of lines outside of them."""
     chunks = saved(line_chunks(named))
     whole = saved(_repeats(chunks.where("cut")))
-    covered = whole.select("at.*").select(*DOCUMENT, F.explode(F.sequence("start", F.col("end") - 1)).alias("start"))
-    pairs = _repeats(chunks.where("not cut").join(covered, [*DOCUMENT, "start"], "left_anti"))
+    covered = whole.select(F.col("at").dropFields("start", "end").alias("document"), F.explode(F.sequence("at.start", F.col("at.end") - 1)).alias("start"))
+    pairs = _repeats(chunks.where("not cut")).join(
+        covered, (F.col("at").dropFields("start", "end") == covered["document"]) & (F.col("at.start") == covered["start"]), "left_anti")
     return whole.withColumn("cut", F.lit(True)).unionByName(pairs.withColumn("cut", F.lit(False)))
 
 
@@ -92,9 +93,8 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     named = _named(docs)
     repeated = saved(repeated_chunks(named))
-    # Written first, so that Spark knows its size and moves documents only if it is large.
-    wanted = saved(repeated.groupBy("hash").agg(F.first("first").alias("first")).select("hash", "first.*").groupBy(*DOCUMENT).agg(
-        F.collect_list(F.struct("hash", "start", "end")).alias("wanted")))
+    wanted = repeated.groupBy("hash").agg(F.first("first").alias("first")).select("hash", "first.*").groupBy(*DOCUMENT).agg(
+        F.collect_list(F.struct("hash", "start", "end")).alias("wanted"))
     sources = named.select(*DOCUMENT, "text").join(wanted, DOCUMENT).withColumn("lines", F.split("text", "\n", -1))
     firsts = sources.select(F.explode(F.transform("wanted", lambda chunk: F.struct(
         chunk["hash"].alias("hash"), _passage(chunk["start"], chunk["end"]).alias("passage")))).alias("first")).select("first.*").distinct()
