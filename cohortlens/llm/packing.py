@@ -80,19 +80,23 @@ def token_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2, tokeniz
         for batch in batches:
             for begin in range(0, batch.num_rows, 1000):
                 part = batch.slice(begin, 1000)
-                rows = []
+                rows, texts = [], []
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"], strict=True):
                     ids = np.append(encode(encoding, text.as_py() or ""), end_id).astype("<u4")
                     cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
                     for piece, (start, end) in enumerate(zip(cuts, cuts[1:], strict=False)):
-                        own = ids[start:end]
-                        rows.append((doc_id, piece, start, end - start, zlib.crc32(own.tobytes()), own.astype(np.int32) if with_ids else None))
-                columns = list(zip(*rows, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(column, kind) for column, kind in zip(columns, kinds, strict=False)], names)
+                        rows.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
+                    if with_ids:
+                        texts.append(ids.astype(np.int32))
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+                if with_ids:
+                    # Pieces follow each other as the ids do.
+                    ends = np.cumsum([0, *(row[3] for row in rows)], dtype=np.int32)
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(texts))))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * with_ids]
-    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())][:len(names)]
+    kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         each, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
@@ -137,8 +141,13 @@ def pack(pieces: DataFrame, capacity: int = 1024, open_sequences: int = 4096) ->
     Tasks get about PIECES_PER_TASK pieces, so that the sequences left partly
     filled at a task's end are few beside the full ones. Each packs its longest
     pieces first, and the short ones fill what they leave. No pieces, no rows.
+
+    Only the columns that decide a place are sorted and packed; all others, such
+    as token ids, wait where they are and meet their place at the end.
     """
-    pieces = saved(pieces)
+    deciding = ["length", "doc_id", "piece"]
+    waiting = "ids" in pieces.columns
+    pieces = saved(pieces.withColumn("_row", F.monotonically_increasing_id()) if waiting else pieces)
     tasks = 1 + pieces.count() // PIECES_PER_TASK
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,8 +158,13 @@ def pack(pieces: DataFrame, capacity: int = 1024, open_sequences: int = 4096) ->
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(placed[:, 0] + base), pa.array(placed[:, 1])],
                                              [*batch.schema.names, "sequence_id", "offset"])
 
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return pieces.repartition(tasks).sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(each, schema)
+    packed = pieces.select("_row", *deciding) if waiting else pieces
+    schema = packed.schema.add("sequence_id", "long").add("offset", "long")
+    packed = packed.repartition(tasks).sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(each, schema)
+    if not waiting:
+        return packed
+    # The places are the small side: each task holds its share of them, and the pieces stream by unsorted.
+    return pieces.join(packed.drop(*deciding).hint("shuffle_hash"), "_row").drop("_row")
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:

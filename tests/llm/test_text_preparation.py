@@ -138,6 +138,18 @@ def test_the_pipeline_packs_token_ids(spark, docs):
     assert packed and all(len(p.ids) == p.length and zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32 for p in packed)
 
 
+def test_token_ids_wait_while_places_are_found(spark, capsys):
+    # made-up texts; the same document may come several times
+    twice = spark.createDataFrame([(1, "one two three"), (1, "one two three"), (2, "four")], "doc_id long, text string")
+    packed = packing.pack_documents(twice, with_ids=True)
+    packed.explain()
+    steps = [line for line in capsys.readouterr().out.splitlines() if "MapInArrow" in line or " Sort " in line]
+    assert steps and not any("ids#" in line for line in steps)
+    rows = sorted(packed.collect(), key=lambda row: row.offset)
+    assert len({row.sequence_id for row in rows}) == 1 and sorted(row.doc_id for row in rows) == [1, 1, 2]
+    assert [row.offset for row in rows] == [0, rows[0].length, rows[0].length + rows[1].length]
+
+
 def test_open_sequences_stay_few_and_the_fullest_closes():
     places = packing.OpenSequences(10, 2)
     assert [places.place(n) for n in (6, 7, 8, 3, 4)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
