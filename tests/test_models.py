@@ -186,3 +186,21 @@ def test_metrics_fixture(spark):
     s = metrics.classification_summary(conf, names).collect()[0]
     assert math.isclose(s.accuracy, 0.6) and math.isclose(s.macro_f1, 0.432900, abs_tol=1e-6)
     assert math.isclose(s.weighted_f1, 0.535065, abs_tol=1e-6)
+
+
+def _stumps(n):
+    """n trees that split on f0 or f1 at one of three thresholds."""
+    rows_ = []
+    for t in range(n):
+        rows_ += [(t, t % 3, 0, f"f{t % 2}", float(t % 3), 1, 2, 1, None, 10.0, 1.0),
+                  (t, t % 3, 1, None, None, None, None, None, 0.5 + t, 4.0, None),
+                  (t, t % 3, 2, None, None, None, None, None, -0.25, 6.0, None)]
+    return ensemble_from_rows([dict(zip(COLS, r)) for r in rows_], ["f0", "f1"], CLASSES, columns=["f0", "f1"])
+
+
+def test_leaves_on_the_same_features_share_a_table():
+    m = _stumps(60)
+    tabs = ShapTables(m)
+    assert len(tabs.tables) == 1
+    x = np.random.default_rng(1).choice([-1.0, 0.0, 0.5, 1.0, 2.0, 3.0, np.nan], size=(5000, 2))
+    assert np.allclose(base_values(m) + tabs.shap(m, x).reshape(-1, 3, 2).sum(axis=2), margins(m, x))
