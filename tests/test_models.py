@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import explain as ex
 from cohortlens.operators import metrics, scoring
+from cohortlens.operators import ensemble
 from cohortlens.operators.ensemble import ensemble_from_rows, margins, predict_proba
 from cohortlens.operators.treeshap import ShapTables, base_values
 
@@ -204,3 +205,13 @@ def test_leaves_on_the_same_features_share_a_table():
     assert len(tabs.tables) == 1
     x = np.random.default_rng(1).choice([-1.0, 0.0, 0.5, 1.0, 2.0, 3.0, np.nan], size=(5000, 2))
     assert np.allclose(base_values(m) + tabs.shap(m, x).reshape(-1, 3, 2).sum(axis=2), margins(m, x))
+
+
+def test_rows_are_scored_in_blocks(monkeypatch):
+    m = _stumps(600)
+    x = np.random.default_rng(2).uniform(-1, 3, size=(1000, 2))
+    sizes, route = [], ensemble.leaf_indices
+    monkeypatch.setattr(ensemble, "leaf_indices", lambda model, rows_: sizes.append(len(rows_)) or route(model, rows_))
+    found = margins(m, x)
+    assert sum(sizes) == 1000 and max(sizes) * 600 <= ensemble.BLOCK_CELLS
+    assert np.allclose(found[-3:], margins(m, x[-3:]))
