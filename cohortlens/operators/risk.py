@@ -9,10 +9,13 @@ from __future__ import annotations
 from datetime import date
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from cohortlens.operators.ensemble import TreeEnsemble, predict_proba
+from cohortlens.operators.ensemble import TreeEnsemble, batch_matrix, predict_proba, score_tables, softmax
 
 #: Changes that support can bring about: feature and its new value.
 SUPPORT = {"debtor": 0, "tuition_fees_up_to_date": 1, "scholarship_holder": 1}
@@ -109,21 +112,38 @@ def monthly_history(versions: DataFrame, group: str, flag: Column, last: date |
     return standing.where("records > 0").select(F.explode("months").alias("month"), group, "records", "flagged")
 
 
-def support_plans(df: DataFrame, model: TreeEnsemble, key: str, threshold: float = 0.60, changes: dict[str, int] = SUPPORT) -> DataFrame:
+def support_plans(df: DataFrame, model: TreeEnsemble, key: str, threshold: float = 0.60, changes: dict[str, int] = SUPPORT,
+                  class_name: str = "Dropout") -> DataFrame:
     """For each flagged record, the fewest changes that take ``p`` below the threshold.
 
     Returns key, p, changes and new_p; the last two are null if no set of
     changes helps. Equally small sets are ordered by the new ``p``, then by the
     order of ``changes``. A feature that has its new value already can't change.
+    Sets are tried where a record lies, larger ones only if no smaller one helps.
     """
-    names = list(changes)
-    sets = F.lit([list(chosen) for n in range(1, len(names) + 1) for chosen in combinations(range(len(names)), n)])
-    flagged = df.where(F.col("p") >= threshold)
-    tried = flagged.withColumnRenamed("p", "_was").withColumn("_set", F.explode(sets))
-    for i, (name, value) in enumerate(changes.items()):
-        chosen = F.array_contains("_set", i)
-        tried = tried.where(~chosen | ~F.col(name).eqNullSafe(F.lit(value))).withColumn(name, F.when(chosen, F.lit(value)).otherwise(F.col(name)).cast("bigint"))
-    helping = with_probability(tried.select(key, "_set", *model.columns), model).where(F.col("p") < threshold)
-    best = helping.groupBy(key).agg(F.min(F.struct(F.size("_set"), "p", "_set")).alias("best"))
-    return flagged.select(key, "p").join(best, key, "left").select(
-        key, "p", F.transform("best._set", lambda i: F.get(F.lit(names), i)).alias("changes"), F.col("best.p").alias("new_p"))
+    cols, risk_class = list(model.columns), model.class_names.index(class_name)
+    names = [name for name in changes if name in cols]
+    sets = [list(chosen) for n in range(1, len(names) + 1) for chosen in combinations(names, n)]
+    shipped = df.sparkSession.sparkContext.broadcast(model)
+
+    def tried(batches):
+        tables = score_tables(shipped.value)
+        for b in batches:
+            x = batch_matrix(b, cols)
+            best, new_p = np.zeros(len(x), dtype=np.int64), np.full(len(x), np.inf)
+            for number, chosen in enumerate(sets, 1):
+                at, values = [cols.index(name) for name in chosen], [changes[name] for name in chosen]
+                smaller = np.array([0, *map(len, sets)])[best]
+                rows = np.flatnonzero(((best == 0) | (smaller == len(chosen))) & (x[:, at] != values).all(axis=1))
+                changed = x[rows]
+                changed[:, at] = values
+                p = softmax(tables.margins(changed))[:, risk_class]
+                helps = (p < threshold) & (p < new_p[rows])
+                best[rows[helps]], new_p[rows[helps]] = number, p[helps]
+            none = best == 0
+            yield pa.RecordBatch.from_arrays([b.column("_key"), b.column("_p"), pa.array(best, mask=none), pa.array(new_p, mask=none)],
+                                             names=["_key", "_p", "_set", "new_p"])
+
+    flagged = df.where(F.col("p") >= threshold).select(F.col(key).alias("_key"), F.col("p").alias("_p"), *cols)
+    plans = flagged.mapInArrow(tried, StructType([*flagged.schema.fields[:2], StructField("_set", LongType()), StructField("new_p", DoubleType())]))
+    return plans.select(F.col("_key").alias(key), F.col("_p").alias("p"), F.get(F.lit(sets), F.col("_set").cast("int") - 1).alias("changes"), "new_p")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators import explain as ex
 from cohortlens.operators import metrics, scoring
 from cohortlens.operators import ensemble
-from cohortlens.operators.ensemble import ensemble_from_rows, margins, predict_proba
+from cohortlens.operators.ensemble import ScoreTables, ensemble_from_rows, margins, predict_proba
 from cohortlens.operators.treeshap import ShapTables, base_values
 
 FEATURES = ["approval_ratio_2nd", "tuition_ok", "grade_1"]
@@ -215,3 +215,15 @@ def test_rows_are_scored_in_blocks(monkeypatch):
     found = margins(m, x)
     assert sum(sizes) == 1000 and max(sizes) * 600 <= ensemble.BLOCK_CELLS
     assert np.allclose(found[-3:], margins(m, x[-3:]))
+
+
+def test_looked_up_margins_equal_walked_ones(monkeypatch):
+    rng = np.random.default_rng(4)
+    for m in (model(), _stumps(60)):
+        x = rng.choice([-1.0, 0.0, 0.25, 0.5, 0.75, 1.0, 2.0, 6.0, 7.0, np.nan], size=(5000, len(m.columns)))
+        assert np.allclose(ScoreTables(m).margins(x), margins(m, x), atol=1e-12)
+        with monkeypatch.context() as small:
+            small.setattr(ensemble, "TABLE_CELLS", 2)   # the larger trees are walked
+            assert np.allclose(ScoreTables(m).margins(x), margins(m, x), atol=1e-12)
+    tables = ScoreTables(_stumps(60))
+    assert len(tables.tables) == 3 and tables.walked is None

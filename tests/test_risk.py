@@ -60,6 +60,14 @@ def test_plans_take_the_fewest_changes_that_help(spark):
     assert {r.id: r.changes for r in risk.support_plans(df, model(), "id", 0.6, {"tuition_ok": 1}).collect()} == {1: None, 2: None}
 
 
+def test_plans_are_made_where_records_lie(spark):
+    rows = spark.createDataFrame([(1, 0.0, 0, 5.0), (1, 0.0, 0, 5.0), (None, 0.0, 0, 5.0)], "id long, approval_ratio_2nd double, tuition_ok long, grade_1 double")
+    plans = risk.support_plans(risk.with_probability(rows, model()), model(), "id", 0.605, {"tuition_ok": 1, "grade_1": 9})
+    assert sorted((r.id or 0, r.changes) for r in plans.collect()) == [(0, ["tuition_ok"]), (1, ["tuition_ok"]), (1, ["tuition_ok"])]
+    steps = plans._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in steps and "Join" not in steps
+
+
 def test_history_counts_what_stood_at_each_months_end(spark):
     def month(n):
         return date(2023 + n // 12, n % 12 + 1, 1)
