@@ -62,6 +62,7 @@ def train_evaluate_logistic(spark: SparkSession, data_dir: str, test_size: float
     ``out_dir``."""
     out_dir = out_dir or stable_output_dir(spark, "train_evaluate_logistic", data_dir)
     df, _ = label_encode(_complete(labelled_features(spark, data_dir)))
+    df = df.persist()   # the split counts its rows before it deals them out
     split = sampling.stratified_split(df, TARGET, RECORD_KEY, test_size, seed).persist()
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
@@ -73,5 +74,6 @@ def train_evaluate_logistic(spark: SparkSession, data_dir: str, test_size: float
     metrics.confusion_counts(pred, TARGET, "predicted", CLASS_NAMES).write.mode("overwrite").parquet(
         f"{out_dir}/confusion_matrix")
     split.unpersist()
+    df.unpersist()
     conf = spark.read.parquet(f"{out_dir}/confusion_matrix")
     return metrics.report_with_averages(conf, CLASS_NAMES, accuracy_row=False)

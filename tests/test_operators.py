@@ -147,3 +147,11 @@ def test_medians_of_many_values_are_exact(spark):
         df = spark.createDataFrame([(float(v), None) for v in values], "x double, nothing double").repartition(5)
         found = {r.feature: r["median"] for r in profile.exact_medians(df, ["x", "nothing"]).collect()}
         assert found == {"x": np.median(values), "nothing": None}
+
+
+def test_logistic_fit_reads_the_rows_a_few_times(spark, monkeypatch):
+    rng, passes, sums = np.random.default_rng(5), [], linear._loss_and_slopes
+    df = spark.createDataFrame([(float(a), float(a + b), int(a + rng.normal() > 0)) for a, b in rng.normal(size=(300, 2))], "a double, b double, label long")
+    monkeypatch.setattr(linear, "_loss_and_slopes", lambda *args: passes.append(1) or sums(*args))
+    linear.logistic_fit(df, ["a", "b"], "label")
+    assert len(passes) <= 10
