@@ -227,3 +227,17 @@ def test_looked_up_margins_equal_walked_ones(monkeypatch):
             assert np.allclose(ScoreTables(m).margins(x), margins(m, x), atol=1e-12)
     tables = ScoreTables(_stumps(60))
     assert len(tables.tables) == 3 and tables.walked is None
+
+
+def test_beeswarm_needs_no_attribution_table(spark):
+    r = ex.explain_rows(rows(spark), model(), "id")
+    ranks = ex.importance_of(r, model(), FEATURES, top=2)
+    assert sorted(map(tuple, ranks.collect())) == sorted(map(tuple, ex.importance_of(rows(spark), model(), FEATURES, top=2).collect()))
+    swarm, long = ex.distribution_of(r, ranks, model(), "id"), ex.shap_long(r, model(), "id", FEATURES)
+    assert sorted(map(str, swarm.collect())) == sorted(map(str, ex.shap_distribution(long, ranks, "id").collect()))
+
+
+def test_explained_rows_order_their_features(spark):
+    for r in ex.explain_rows(rows(spark), model(), "id").collect():
+        toward = r._shap[3 * r._pred:3 * r._pred + 3]
+        assert r._order == sorted(range(3), key=lambda f: (-abs(toward[f]), f))
