@@ -139,3 +139,14 @@ def test_score_scenarios(spark, sf001, tmp_path):
         assert own.probabilities == pytest.approx([r.p[i] for i in order])
         sizes = [abs(c) for c in own.contributions]
         assert len(own.reasons) == 12 and sizes == sorted(sizes, reverse=True)
+
+
+def test_attributions_are_written_once_per_record(spark, sf001, tmp_path):
+    from cohortlens.plans import common, explain
+
+    ranks = explain.explain_student_records(spark, sf001, str(tmp_path))
+    written = spark.read.parquet(f"{tmp_path}/attributions")
+    n = common.scorable_features(spark, sf001).count()
+    assert written.count() == n and spark.read.parquet(f"{tmp_path}/beeswarm").count() == n * ranks.count()
+    first, places = written.first(), spark.read.parquet(f"{tmp_path}/places").count()
+    assert len(first.shap) == places == 3 * len(first["values"])
