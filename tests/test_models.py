@@ -241,3 +241,10 @@ def test_explained_rows_order_their_features(spark):
     for r in ex.explain_rows(rows(spark), model(), "id").collect():
         toward = r._shap[3 * r._pred:3 * r._pred + 3]
         assert r._order == sorted(range(3), key=lambda f: (-abs(toward[f]), f))
+
+
+def test_importance_needs_a_few_bytes_of_each_row(spark):
+    coded = ex.interval_codes(rows(spark), model(), ["id"])
+    assert coded.columns == ["id", "_codes"] and {len(r._codes) for r in coded.collect()} == {3}
+    found, want = (sorted(ex.importance_of(df, model(), FEATURES).collect()) for df in (coded, ex.explain_rows(rows(spark), model(), "id")))
+    assert [r[:4] for r in found] == [r[:4] for r in want] and np.allclose([r.mean_abs_shap for r in found], [r.mean_abs_shap for r in want])
