@@ -248,3 +248,12 @@ def test_importance_needs_a_few_bytes_of_each_row(spark):
     assert coded.columns == ["id", "_codes"] and {len(r._codes) for r in coded.collect()} == {3}
     found, want = (sorted(ex.importance_of(df, model(), FEATURES).collect()) for df in (coded, ex.explain_rows(rows(spark), model(), "id")))
     assert [r[:4] for r in found] == [r[:4] for r in want] and np.allclose([r.mean_abs_shap for r in found], [r.mean_abs_shap for r in want])
+
+
+def test_attributions_toward_one_class_need_no_others(spark):
+    full = ex.explain_rows(rows(spark), model(), "id")
+    for class_name in (None, "Enrolled"):
+        own = ex.explain_class(rows(spark), model(), "id", class_name)
+        assert {len(r._toward) for r in own.collect()} == {len(FEATURES)}
+        found, want = (sorted(ex.class_shap(r, model(), "id", FEATURES, class_name).collect(), key=lambda r: (r.id, r.position)) for r in (own, full))
+        assert [r[:5] for r in found] == [r[:5] for r in want] and np.allclose([r.shap for r in found], [r.shap for r in want])
